@@ -1,8 +1,7 @@
 """Reproducible surrogate keys.
 
-An id is a name-based UUID: the MD5 of the entity name and the key parts,
-shaped as 8-4-4-4-12 lower-case hex with the version nibble set to 3 and the
-RFC 4122 variant bits set.  The same key always gives the same id, whatever
+An id is the MD5 of the entity name and the key parts, written as
+8-4-4-4-12 lower-case hex.  The same key always gives the same id, whatever
 the partitioning, row order or run time, so a retried or replayed load writes
 exactly the same rows.
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEPARATOR = chr(31)
+_UUID_SHAPE = r"^(.{8})(.{4})(.{4})(.{4})(.{12})$"
 
 
 def _part(c: Column) -> Column:
@@ -26,15 +26,7 @@ def _part(c: Column) -> Column:
 def stable_uuid(entity: str, *parts: Column) -> Column:
     """Name-based UUID text of `entity` and the given key columns."""
     h = F.md5(F.concat_ws(_SEPARATOR, F.lit(entity), *[_part(p) for p in parts]))
-    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.concat(F.lit("3"), F.substring(h, 14, 3)),
-        F.concat(variant, F.substring(h, 18, 3)),
-        F.substring(h, 21, 12),
-    )
+    return F.regexp_replace(h, _UUID_SHAPE, "$1-$2-$3-$4-$5")
 
 
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"

@@ -90,7 +90,8 @@ def _ts(ord_col: Column) -> Column:
     return ord_col.getField("_arrived").cast("timestamp_ntz")
 
 
-def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:
+def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension,
+                    cache: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Next state of an upserted table and its row events.
 
     `versions` has one row per (delivery, key): file_name, _ord, run_ts, the
@@ -111,6 +112,9 @@ def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension) -> t
             for c in cols
         ])),
     )
+    if cache is not None:
+        chain = chain.persist()
+        cache.append(chain)
     per_key = chain.groupBy(k).agg(
         F.min_by(F.struct(*cols, "file_name", RUN_TS), F.col(ORD)).alias("_first"),
         F.max_by(F.struct(*cols), F.col(ORD)).alias("_last"),
@@ -154,6 +158,9 @@ def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension) -> t
     action = (F.when(is_new, F.lit("insert"))
               .when(matched & (first_updates | F.col("_last_change").isNotNull()), F.lit("update")))
     nxt = j.select(*out, action.alias(ACTION), F.col("_first_diff"), F.col(f"_first.file_name").alias("_first_file"))
+    if cache is not None:
+        nxt = nxt.persist()
+        cache.append(nxt)
 
     # Row events: inserts, updates against the stored value at a key's first
     # delivery, and updates along the chain, which touch every row of the key.
@@ -210,30 +217,43 @@ def apply_child(stored: DataFrame, rows: DataFrame, child: Child) -> tuple[DataF
     return nxt.drop("_file"), events
 
 
-def kept_delivery_rows(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a Parquet table at the new folder `path` and read it back.
+
+    This cuts the lineage: later steps start from the written rows, which
+    survive the loss of executors, instead of recomputing them.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def kept_delivery_rows(feed: DataFrame, deliveries: DataFrame, stage_dir: str) -> DataFrame:
     """Validated, non-conflicting rows of the batch with their delivery order.
 
-    The clean rows feed four aggregations and three anti joins, and the kept
-    rows feed every table of the load, so both are checkpointed (written to
-    the shared checkpoint folder) instead of being recomputed by each user.
+    The clean rows feed the conflict aggregations and three anti joins, and
+    the kept rows feed every table of the load, so both are staged under
+    `stage_dir` instead of being recomputed by each user.
     """
-    clean = (validate_feed(feed).filter(F.size(FAILURES) == 0)
-             .drop(FAILURES, RAW_POLICY_NUMBER).checkpoint())
-    conflicts = conflicting_match_keys(clean).checkpoint()
-    return _ordered(kept_rows(clean, conflicts), deliveries).checkpoint()
+    clean = stage(validate_feed(feed).filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER),
+                  f"{stage_dir}/_clean")
+    kept = kept_rows(clean, conflicting_match_keys(clean))
+    return stage(_ordered(kept, deliveries), f"{stage_dir}/_kept")
 
 
-def apply_deliveries(stored: dict[str, DataFrame], kept: DataFrame, deliveries: DataFrame) -> Applied:
+def apply_deliveries(stored: dict[str, DataFrame], kept: DataFrame, deliveries: DataFrame,
+                     cache: list | None = None) -> Applied:
     """Apply the kept rows of a batch of deliveries to `stored`, in arrival order.
 
-    `kept` comes from `kept_delivery_rows` (possibly read back from a staged
-    copy); `deliveries` from `deliveries_of` over the batch's raw feed rows.
+    `kept` comes from `kept_delivery_rows`; `deliveries` from `deliveries_of`
+    over the batch's raw feed rows.  With a `cache` list, intermediate results
+    used by several outputs are persisted and appended to it, for the caller
+    to unpersist once everything is written.
     """
     tables, events = {}, []
 
     for dim in (INSURED, AGENTS):
         versions = kept.select("file_name", ORD, RUN_TS, dim.key, *dim.compared).distinct()
-        tables[dim.table], ev = apply_dimension(stored[dim.table], versions, dim)
+        tables[dim.table], ev = apply_dimension(stored[dim.table], versions, dim, cache)
         events.append(ev)
 
     # Policies compare resolved ids; a name resolves to its smallest stored id,
@@ -245,7 +265,7 @@ def apply_deliveries(stored: dict[str, DataFrame], kept: DataFrame, deliveries:
     pv = _resolve(pv, min_id_by(stored["agents"], "agent_email", "agent_id"),
                   "agent_email", "agent_id", AGENTS.entity)
     tables["policies"], ev = apply_dimension(stored["policies"], pv.drop("insured_name", "agent_email"),
-                                             POLICIES)
+                                             POLICIES, cache)
     events.append(ev)
 
     child_rows = _resolve(kept, min_id_by(stored["policies"], "policy_number", "policy_id"),

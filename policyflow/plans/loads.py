@@ -68,10 +68,15 @@ def delivery_rows(feed: DataFrame, file_name: str, run_ts=None) -> DataFrame:
     return rows
 
 
-def apply_batch(stored: dict[str, DataFrame], batch: DataFrame) -> Applied:
-    """Lazy next state of the six tables after the deliveries in `batch`."""
+def apply_batch(stored: dict[str, DataFrame], batch: DataFrame, stage_dir: str | None = None) -> Applied:
+    """Next state of the six tables after the deliveries in `batch`.
+
+    The batch's kept rows are staged under `stage_dir` (a fresh folder under
+    the shared work folder by default); everything after that is lazy.
+    """
+    stage_dir = stage_dir or new_work_dir(batch.sparkSession, "stage")
     deliveries = deliveries_of(batch)
-    return apply_deliveries(stored, kept_delivery_rows(batch, deliveries), deliveries)
+    return apply_deliveries(stored, kept_delivery_rows(batch, deliveries, stage_dir), deliveries)
 
 
 def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
@@ -113,14 +118,17 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     """
     folder = store.new_version_folder()
     deliveries = deliveries_of(batch)
-    kept = kept_delivery_rows(batch, deliveries)
-    applied = apply_deliveries(store.tables(), kept, deliveries)
+    kept = kept_delivery_rows(batch, deliveries, folder)
+    cached: list[DataFrame] = []
+    applied = apply_deliveries(store.tables(), kept, deliveries, cached)
 
     for name, df in strip_actions(applied.tables).items():
         df.write.parquet(table_path(folder, name))
         if on_table_written is not None:
             on_table_written(name)
     applied.events.write.parquet(f"{folder}/_events")
+    for df in cached:
+        df.unpersist()
     written = {t: spark.read.parquet(table_path(folder, t)) for t in TABLES}
     events = spark.read.parquet(f"{folder}/_events")
     violations = [r for r in audit(written, events).collect() if r.violations]

@@ -18,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Plans here are built from hundreds of column expressions; capturing a
+    # Python call site for each one costs more than running small jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
