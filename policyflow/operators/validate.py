@@ -22,6 +22,9 @@ from policyflow.specs import (
 
 FAILURES = "_failures"
 RAW_POLICY_NUMBER = "_raw_policy_number"
+# A nondeterministic column in the final projection keeps filters on the
+# failures from being pushed below it, where they would parse every value again.
+BARRIER = "_task"
 
 
 def _typed(name: str, cleaned: Column) -> Column | None:
@@ -69,12 +72,13 @@ def validate_feed(feed: DataFrame) -> DataFrame:
         "file_name", "received_at", *typed_cols,
         F.array_compact(F.array(*failures)).alias(FAILURES),
         F.col("policy_number").alias(RAW_POLICY_NUMBER),
+        F.spark_partition_id().alias(BARRIER),
     )
 
 
 def clean_feed(feed: DataFrame) -> DataFrame:
     """Typed, cleaned feed rows that pass validation; repeated rows stay repeated."""
-    return validate_feed(feed).filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER)
+    return validate_feed(feed).filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER, BARRIER)
 
 
 def rejects_of(validated: DataFrame) -> DataFrame:

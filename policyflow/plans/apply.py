@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from policyflow.functions.ids import stable_uuid
 from policyflow.operators.quarantine import conflicting_match_keys, kept_rows
-from policyflow.operators.validate import FAILURES, RAW_POLICY_NUMBER, validate_feed
+from policyflow.operators.validate import clean_feed
 from policyflow.specs import (
     AGENTS, CHILDREN, INSURED, POLICIES, TABLE_SCHEMAS, TABLES, Child, Dimension,
 )
@@ -234,8 +234,7 @@ def kept_delivery_rows(feed: DataFrame, deliveries: DataFrame, stage_dir: str) -
     the kept rows feed every table of the load, so both are staged under
     `stage_dir` instead of being recomputed by each user.
     """
-    clean = stage(validate_feed(feed).filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER),
-                  f"{stage_dir}/_clean")
+    clean = stage(clean_feed(feed), f"{stage_dir}/_clean")
     kept = kept_rows(clean, conflicting_match_keys(clean))
     return stage(_ordered(kept, deliveries), f"{stage_dir}/_kept")
 

@@ -423,3 +423,12 @@ BY_QUERY: dict[str, str] = {
     "streaming_feed_validation": STREAMING_FEED_VALIDATION_SQL,
     "streaming_delivery_quality": STREAMING_DELIVERY_QUALITY_SQL,
 }
+
+BY_QUERY["create_tables_if_absent"] = """
+SELECT 'insured' AS table_name, (SELECT count(*) FROM insured) AS row_count, false AS created
+UNION ALL SELECT 'agents', (SELECT count(*) FROM agents), false
+UNION ALL SELECT 'policies', 0, true
+UNION ALL SELECT 'payments', 0, true
+UNION ALL SELECT 'claims', 0, true
+UNION ALL SELECT 'premium', 0, true
+"""

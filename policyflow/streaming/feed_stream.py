@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.operators.validate import FAILURES, RAW_POLICY_NUMBER, rejects_of, validate_feed
+from policyflow.operators.validate import BARRIER, FAILURES, RAW_POLICY_NUMBER, rejects_of, validate_feed
 from policyflow.plans.feed_queries import quality_by_delivery
 from policyflow.plans.loads import load_batch
 from policyflow.plans.replay import store_log
@@ -80,7 +80,7 @@ def validate_feed_stream(spark: SparkSession, landing: str, quarantine: str, sta
     stream = feed_file_stream(spark, landing, max_files_per_trigger)
     validated = validate_feed(stream)
     rejects = rejects_of(validated)
-    valid = validated.filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER)
+    valid = validated.filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER, BARRIER)
     queries = [
         rejects.writeStream.format("parquet").option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(),
