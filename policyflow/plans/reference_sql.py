@@ -432,3 +432,143 @@ UNION ALL SELECT 'payments', 0, true
 UNION ALL SELECT 'claims', 0, true
 UNION ALL SELECT 'premium', 0, true
 """
+
+# ---------------------------------------------------------------------------
+# One delivery (the first by arrival, ties by file name) applied to the stored
+# tables, audit time = its arrival as UTC wall clock.
+
+_RUN = """
+run AS (SELECT file_name, CAST(timezone('UTC', arrived) AS TIMESTAMP) AS ts
+        FROM (SELECT file_name, max(received_at) AS arrived FROM policy_feed GROUP BY file_name
+              ORDER BY arrived, file_name LIMIT 1)),
+dk AS (SELECT * FROM kept WHERE file_name = (SELECT file_name FROM run))"""
+
+
+def _upsert_sql(table: str, entity: str, key: str, cols: tuple[str, ...], incoming: str) -> str:
+    """CTEs `{table}_next` (every row of the next table) and `{table}_ev` (insert and update events)."""
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM n.{c}" for c in cols)
+    changed = ", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in cols)
+    take = ", ".join(f"CASE WHEN n.m IS NULL THEN s.{c} ELSE n.{c} END AS {c}" for c in cols)
+    new_id = _uuid_sql(repr(entity), f"n.{key}")
+    return f"""
+{table}_inc AS (SELECT DISTINCT {incoming}, 1 AS m FROM dk),
+{table}_old AS (
+  SELECT s.id, s.{key}, {take}, s.created_at,
+         CASE WHEN n.m IS NOT NULL AND ({differs}) THEN (SELECT ts FROM run) ELSE s.updated_at END AS updated_at,
+         CASE WHEN n.m IS NOT NULL AND ({differs}) THEN 'update' END AS action,
+         list_filter([{changed}], lambda x: x IS NOT NULL) AS changed
+  FROM {table} s LEFT JOIN {table}_inc n ON n.{key} IS NOT DISTINCT FROM s.{key}),
+{table}_new AS (
+  SELECT {new_id} AS id, n.{key}, {", ".join(f"n.{c}" for c in cols)},
+         (SELECT ts FROM run) AS created_at, (SELECT ts FROM run) AS updated_at
+  FROM {table}_inc n WHERE NOT EXISTS (SELECT 1 FROM {table} s WHERE s.{key} IS NOT DISTINCT FROM n.{key})),
+{table}_ev AS (
+  SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS key_value, 'insert' AS action, 0 AS changed_count
+  FROM {table}_new
+  UNION ALL
+  SELECT '{table}', CAST({key} AS VARCHAR), 'update', len(changed) FROM {table}_old WHERE action = 'update')"""
+
+
+_INSURED_COLS = tuple(c.strip() for c in _INSURED_VALS.split(","))
+_RESOLVED = """
+dkr AS (SELECT *,
+  coalesce((SELECT min(id) FROM insured i WHERE i.insured_name IS NOT DISTINCT FROM dk.insured_name),
+           {ins}) AS insured_id,
+  coalesce((SELECT min(id) FROM agents a WHERE a.agent_email = dk.agent_email), {ag}) AS agent_id,
+  coalesce((SELECT min(id) FROM policies p WHERE p.policy_number = dk.policy_number), {pol}) AS policy_id
+  FROM dk)""".format(ins=_uuid_sql("'insured'", "dk.insured_name"), ag=_uuid_sql("'agent'", "dk.agent_email"),
+                     pol=_uuid_sql("'policy'", "dk.policy_number"))
+
+_POLICY_UPSERT = _upsert_sql(
+    "policies", "policy", "policy_number",
+    ("policy_start_date", "policy_end_date", "policy_type", "insured_id", "agent_id"),
+    "policy_number, policy_start_date, policy_end_date, policy_type, insured_id, agent_id",
+).replace("FROM dk)", "FROM dkr)", 1)
+
+
+def _child_sql(table: str) -> str:
+    cols = _CHILD_PAYLOAD[table]
+    payload = ", ".join(cols)
+    new_id = _uuid_sql(repr(table), "file_name", "policy_id", *cols, "copy_no")
+    return f"""
+{table}_new AS (
+  SELECT {new_id} AS id, policy_id, {payload}, (SELECT ts FROM run) AS created_at,
+         (SELECT ts FROM run) AS updated_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_name, policy_id, {payload}) AS copy_no FROM dkr
+        WHERE policy_id NOT IN (SELECT policy_id FROM {table} WHERE policy_id IS NOT NULL)))"""
+
+
+_LOAD_CTES = (
+    f"WITH {CLEAN_CTE},{_CONFLICTS},{_RUN},"
+    + _upsert_sql("insured", "insured", "insured_name", _INSURED_COLS, "insured_name, " + _INSURED_VALS) + ","
+    + _upsert_sql("agents", "agent", "agent_email", ("agent_name", "agent_phone"),
+                  "agent_email, agent_name, agent_phone") + ","
+    + _RESOLVED + "," + _POLICY_UPSERT + ","
+    + ",".join(_child_sql(t) for t in ("payments", "claims", "premium"))
+)
+
+
+def _next(table: str, cols: tuple[str, ...], key: str) -> str:
+    names = ", ".join(("id", key) + cols + ("created_at", "updated_at"))
+    return f"SELECT {names} FROM {table}_old UNION ALL SELECT {names} FROM {table}_new"
+
+
+def _next_child(table: str) -> str:
+    return f"SELECT * FROM {table} UNION ALL SELECT * FROM {table}_new"
+
+
+LOAD_INSURED_SQL = f"{_LOAD_CTES}\nSELECT id, insured_name, {_INSURED_VALS}, created_at, updated_at FROM (" \
+    + _next("insured", _INSURED_COLS, "insured_name") + ")"
+LOAD_AGENTS_SQL = f"{_LOAD_CTES}\nSELECT id, agent_name, agent_email, agent_phone, created_at, updated_at FROM (" \
+    + _next("agents", ("agent_name", "agent_phone"), "agent_email") + ")"
+LOAD_POLICY_SQL = (
+    f"{_LOAD_CTES}\nSELECT id, policy_number, policy_start_date, policy_end_date, policy_type, insured_id, "
+    f"agent_id, created_at, updated_at FROM ("
+    + _next("policies", ("policy_start_date", "policy_end_date", "policy_type", "insured_id", "agent_id"),
+            "policy_number") + ")")
+LOAD_PAYMENTS_SQL = f"{_LOAD_CTES}\n" + _next_child("payments")
+LOAD_CLAIMS_SQL = f"{_LOAD_CTES}\n" + _next_child("claims")
+LOAD_PREMIUM_SQL = f"{_LOAD_CTES}\n" + _next_child("premium")
+
+CHANGE_SET_SQL = (f"{_LOAD_CTES}\nSELECT table_name, key_value, action, CAST(changed_count AS INTEGER) "
+                  "AS changed_count FROM (SELECT * FROM insured_ev UNION ALL SELECT * FROM agents_ev "
+                  "UNION ALL SELECT * FROM policies_ev)")
+
+DAILY_LOAD_SQL = f"""{_LOAD_CTES}
+SELECT 'insured' AS table_name, (SELECT count(*) FROM insured_new) AS inserted,
+       (SELECT count(*) FROM insured_old WHERE action = 'update') AS updated
+UNION ALL SELECT 'agents', (SELECT count(*) FROM agents_new), (SELECT count(*) FROM agents_old WHERE action = 'update')
+UNION ALL SELECT 'policies', (SELECT count(*) FROM policies_new),
+                 (SELECT count(*) FROM policies_old WHERE action = 'update')
+UNION ALL SELECT 'payments', (SELECT count(*) FROM payments_new), 0
+UNION ALL SELECT 'claims', (SELECT count(*) FROM claims_new), 0
+UNION ALL SELECT 'premium', (SELECT count(*) FROM premium_new), 0
+UNION ALL SELECT 'quarantine',
+  (SELECT count(*) FROM policy_feed WHERE file_name = (SELECT file_name FROM run)) - (SELECT count(*) FROM dk), 0
+"""
+
+# The same delivery loaded into six empty tables.
+FIRST_LOAD_SQL = f"""
+WITH {CLEAN_CTE},{_CONFLICTS},{_RUN}
+SELECT 'insured' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT insured_name FROM dk)) AS inserted,
+       0 AS updated
+UNION ALL SELECT 'agents', (SELECT count(DISTINCT agent_email) FROM dk), 0
+UNION ALL SELECT 'policies', (SELECT count(DISTINCT policy_number) FROM dk), 0
+UNION ALL SELECT 'payments', (SELECT count(*) FROM dk), 0
+UNION ALL SELECT 'claims', (SELECT count(*) FROM dk), 0
+UNION ALL SELECT 'premium', (SELECT count(*) FROM dk), 0
+UNION ALL SELECT 'quarantine',
+  (SELECT count(*) FROM policy_feed WHERE file_name = (SELECT file_name FROM run)) - (SELECT count(*) FROM dk), 0
+"""
+
+BY_QUERY.update({
+    "load_insured": LOAD_INSURED_SQL,
+    "load_agents": LOAD_AGENTS_SQL,
+    "load_policy": LOAD_POLICY_SQL,
+    "load_payments": LOAD_PAYMENTS_SQL,
+    "load_claims": LOAD_CLAIMS_SQL,
+    "load_premium": LOAD_PREMIUM_SQL,
+    "change_set": CHANGE_SET_SQL,
+    "daily_load": DAILY_LOAD_SQL,
+    "first_load": FIRST_LOAD_SQL,
+})
