@@ -19,12 +19,16 @@ from pyspark.sql import types as T
 
 from policyflow.specs import FEED_COLUMNS, FEED_CSV_SCHEMA
 
+# On read, an unquoted empty field is reported as `nullValue` and a quoted
+# empty field ("") as `emptyValue`; Spark then turns values equal to
+# `nullValue` into NULL.  A NUL character as `nullValue` keeps the two apart,
+# so NULL and empty text both survive a round trip.
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
