@@ -185,16 +185,18 @@ def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension,
     return nxt.drop("_first_diff", "_first_file"), events
 
 
-def apply_child(stored: DataFrame, rows: DataFrame, child: Child) -> tuple[DataFrame, DataFrame]:
+def apply_child(stored: DataFrame, kept: DataFrame, policy_ids: DataFrame, child: Child) -> tuple[DataFrame, DataFrame]:
     """Next state of an insert-only child table and its insert events.
 
-    `rows` are kept delivery rows with `policy_id` resolved.  Identical rows
-    are counted first and expanded again at the end, so repeats keep their
-    multiplicity without ever being shuffled one by one.
+    Identical kept rows are counted first; policy ids are resolved on the
+    counted rows (`policy_ids`: smallest stored id per policy number) and the
+    rows are expanded again at the end, so repeats keep their multiplicity
+    without raw feed rows ever being shuffled for a join.
     """
     cols = child.payload
-    counted = rows.groupBy("policy_id", ORD, "file_name", RUN_TS, *cols).agg(
+    counted = kept.groupBy("policy_number", ORD, "file_name", RUN_TS, *cols).agg(
         F.count(F.lit(1)).alias("_n"))
+    counted = _resolve(counted, policy_ids, "policy_number", "policy_id", POLICIES.entity)
     first = Window.partitionBy("policy_id")
     firsts = counted.withColumn("_first", F.min(ORD).over(first)).filter(F.col(ORD) == F.col("_first"))
     has_rows = stored.select(F.col("policy_id").alias("_hp")).filter(F.col("_hp").isNotNull())
@@ -267,10 +269,9 @@ def apply_deliveries(stored: dict[str, DataFrame], kept: DataFrame, deliveries:
                                              POLICIES, cache)
     events.append(ev)
 
-    child_rows = _resolve(kept, min_id_by(stored["policies"], "policy_number", "policy_id"),
-                          "policy_number", "policy_id", POLICIES.entity)
+    policy_ids = min_id_by(stored["policies"], "policy_number", "policy_id")
     for child in CHILDREN.values():
-        tables[child.table], ev = apply_child(stored[child.table], child_rows, child)
+        tables[child.table], ev = apply_child(stored[child.table], kept, policy_ids, child)
         events.append(ev)
 
     events_df = reduce(DataFrame.unionByName, events)

@@ -80,7 +80,12 @@ def apply_batch(stored: dict[str, DataFrame], batch: DataFrame, stage_dir: str |
 
 
 def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
-    """Violations among the rows a load inserts or changes: (table_name, check, violations)."""
+    """Violations among the rows a load inserts or changes: (table_name, check, violations).
+
+    Only touched rows are examined.  Each check joins the (delivery-sized)
+    touched ids or references with one column of a stored table, so adaptive
+    execution can broadcast the touched side and no stored table is shuffled.
+    """
     parts = []
     for t in TABLES:
         touched = events.filter(F.col("table_name") == t).select(F.col("row_id").alias("_rid")).distinct()
@@ -88,16 +93,20 @@ def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[t]])
         parts.append(rows.select(F.lit(t).alias("table_name"), F.lit("not_null").alias("check"),
                                  F.count_if(any_null).alias("violations")))
-        dup = tables[t].groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        parts.append(dup.join(touched, dup["id"] == touched["_rid"], "left_semi").select(
-            F.lit(t).alias("table_name"), F.lit("unique_id").alias("check"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
+        # A touched id found on more than one row of the next table.
+        hits = tables[t].select("id").join(touched, F.col("id") == touched["_rid"])
+        dup = hits.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("unique_id").alias("check"),
+                                F.col("n")).groupBy("table_name", "check").agg(
+            F.sum("n").alias("violations")))
     for child, column, parent in FOREIGN_KEYS:
         touched = events.filter(F.col("table_name") == child).select(F.col("row_id").alias("_rid")).distinct()
-        rows = tables[child].join(touched, tables[child]["id"] == touched["_rid"], "left_semi")
-        parent_ids = tables[parent].select(F.col("id").alias("_pid"))
-        orphans = rows.filter(F.col(column).isNotNull()).join(
-            parent_ids, F.col(column) == parent_ids["_pid"], "left_anti")
+        refs = (tables[child].join(touched, tables[child]["id"] == touched["_rid"], "left_semi")
+                .filter(F.col(column).isNotNull()).select(F.col(column).alias("_ref")))
+        wanted = refs.distinct()
+        found = tables[parent].select(F.col("id").alias("_pid")).join(
+            wanted, F.col("_pid") == wanted["_ref"], "left_semi")
+        orphans = refs.join(found, refs["_ref"] == found["_pid"], "left_anti")
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(f"foreign_key:{column}").alias("check"),
                                     F.count(F.lit(1)).alias("violations")))
