@@ -237,3 +237,45 @@ def ignored_child_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(read_feed(spark, data_dir)).checkpoint()
     kept = quarantine.kept_rows(clean, quarantine.conflicting_match_keys(clean).checkpoint())
     return child_amendments(kept, read_tables(spark, data_dir))
+
+
+def normalized_text(c):
+    """Lower case, outer white space removed, inner runs of white space made one space."""
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
+
+
+def person_groups(stored_insured: DataFrame, clean: DataFrame) -> DataFrame:
+    """Group insured records (stored rows and feed versions) by the person they describe.
+
+    Two records describe one person when their names agree once case, spacing
+    and apostrophes are ignored and their normalized address and gender agree;
+    names alone are not enough, since different people share names.  Records
+    without a name stay on their own.  One row per record: person_id (a
+    name-based id of the person key), source, record_id, the record's name and
+    address, and per person the number of records and of distinct spellings.
+    """
+    cols = ["insured_name", "insured_gender", "insured_address"]
+    stored = stored_insured.select(F.lit("insured").alias("source"), F.col("id").alias("record_id"), *cols)
+    versions = clean.select("insured_name", *INSURED.compared).distinct()
+    feed = versions.select(
+        F.lit("feed").alias("source"),
+        stable_uuid("feed_person", *[F.col(c) for c in ("insured_name", *INSURED.compared)]).alias("record_id"),
+        *cols)
+    records = stored.unionByName(feed).select(
+        "*", variant_key(F.col("insured_name")).alias("_name"),
+        normalized_text(F.col("insured_address")).alias("_address"),
+        normalized_text(F.col("insured_gender")).alias("_gender"))
+    person = F.when(F.col("_name").isNotNull(),
+                    stable_uuid("person", F.col("_name"), F.col("_address"), F.col("_gender"))
+                    ).otherwise(stable_uuid("person-record", F.col("source"), F.col("record_id")))
+    records = records.withColumn("person_id", person)
+    sizes = records.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("insured_name").alias("spellings"))
+    return records.join(sizes, "person_id").select(
+        "person_id", "source", "record_id", "insured_name", "insured_address", "records",
+        F.col("spellings").cast("bigint"))
+
+
+def insured_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insured records of the store and the feed grouped by the real person they describe."""
+    return person_groups(read_table(spark, data_dir, "insured"), _clean(read_feed(spark, data_dir)))

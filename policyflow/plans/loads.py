@@ -25,7 +25,7 @@ from policyflow.plans.apply import (
 from policyflow.session import new_work_dir
 from policyflow.sources.store import StateStore
 from policyflow.sources.tables import read_feed, read_tables, table_path
-from policyflow.specs import FOREIGN_KEYS, INSURED, REQUIRED_COLUMNS, TABLES
+from policyflow.specs import CHILD_TABLES, FOREIGN_KEYS, INSURED, REQUIRED_COLUMNS, TABLE_SCHEMAS, TABLES
 
 LOG_COLUMNS = ("table_name", "inserted", "updated")
 
@@ -129,16 +129,26 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     deliveries = deliveries_of(batch)
     kept = kept_delivery_rows(batch, deliveries, folder)
     cached: list[DataFrame] = []
+    current = store.table_paths()
     applied = apply_deliveries(store.tables(), kept, deliveries, cached)
 
-    for name, df in strip_actions(applied.tables).items():
-        df.write.parquet(table_path(folder, name))
+    # Upserted tables are written whole; insert-only child tables get one new
+    # segment holding just this load's rows, and keep their earlier segments.
+    paths: dict[str, list[str]] = {}
+    for name, df in applied.tables.items():
+        target = table_path(folder, name)
+        if name in CHILD_TABLES:
+            df = df.filter(F.col(ACTION) == "insert")
+            paths[name] = current[name] + [target]
+        else:
+            paths[name] = [target]
+        df.select(*TABLE_SCHEMAS[name].names).write.parquet(target)
         if on_table_written is not None:
             on_table_written(name)
     applied.events.write.parquet(f"{folder}/_events")
     for df in cached:
         df.unpersist()
-    written = {t: spark.read.parquet(table_path(folder, t)) for t in TABLES}
+    written = {t: store.read_paths(t, paths[t]) for t in TABLES}
     events = spark.read.parquet(f"{folder}/_events")
     violations = [r for r in audit(written, events).collect() if r.violations]
     if violations:
@@ -147,7 +157,7 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     load_log(deliveries, kept, events).write.parquet(f"{folder}/_log")
     if files is None:
         files = [r.file_name for r in deliveries.select("file_name").collect()]
-    store.publish(folder, files)
+    store.publish(folder, files, paths)
     return spark.read.parquet(f"{folder}/_log")
 
 
