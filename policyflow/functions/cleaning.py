@@ -76,3 +76,8 @@ def variant_key(c: Column) -> Column:
 def us_date_text(c: Column) -> Column:
     """Date rendered as dd/MM/yyyy with zero padding."""
     return F.date_format(c, "dd/MM/yyyy")
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """A timestamp (an instant) as UTC wall-clock time without zone, whatever the session zone."""
+    return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")

@@ -31,6 +31,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policyflow.functions.cleaning import utc_wall_clock
 from policyflow.functions.ids import stable_uuid
 from policyflow.operators.quarantine import conflicting_match_keys, kept_rows
 from policyflow.operators.validate import clean_feed
@@ -67,7 +68,7 @@ def _ordered(df: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         df.drop("received_at").join(arrivals, "file_name")
         .withColumn(ORD, F.struct(F.col("_arrived"), F.col("file_name")))
-        .withColumn(RUN_TS, F.col("_arrived").cast("timestamp_ntz"))
+        .withColumn(RUN_TS, utc_wall_clock(F.col("_arrived")))
         .drop("_arrived")
     )
 
@@ -87,7 +88,7 @@ def _resolve(rows: DataFrame, ids: DataFrame, key: str, alias: str, entity: str,
 
 
 def _ts(ord_col: Column) -> Column:
-    return ord_col.getField("_arrived").cast("timestamp_ntz")
+    return utc_wall_clock(ord_col.getField("_arrived"))
 
 
 def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension,

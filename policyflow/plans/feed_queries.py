@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policyflow.functions.cleaning import US_DATE_PATTERN, null_tokens_to_null, strip_chars, variant_key
+from policyflow.functions.cleaning import (
+    US_DATE_PATTERN, null_tokens_to_null, strip_chars, utc_wall_clock, variant_key,
+)
 from policyflow.functions.ids import stable_uuid
 from policyflow.operators import quarantine
 from policyflow.operators.validate import BARRIER, FAILURES, clean_feed as _clean, rejects_of, validate_feed
@@ -81,7 +83,7 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return (d.withColumn("_first_later", F.min("received_at").over(later))
             .filter(F.col("received_at") > F.col("_first_later"))
             .select("file_name", "business_day", "received_at",
-                    F.datediff(F.to_date("received_at"), F.col("business_day")).cast("int").alias("days_late")))
+                    F.datediff(F.to_date(utc_wall_clock(F.col("received_at"))), F.col("business_day")).cast("int").alias("days_late")))
 
 
 def quality_by_delivery(feed: DataFrame) -> DataFrame:
