@@ -11,6 +11,7 @@ publishes the version only when the audit is clean.  The per-table jobs
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -134,7 +135,10 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
 
     # Upserted tables are written whole; insert-only child tables get one new
     # segment holding just this load's rows, and keep their earlier segments.
+    # The seven writes are independent jobs, submitted together so Spark runs
+    # them side by side instead of one after another.
     paths: dict[str, list[str]] = {}
+    writes = []
     for name, df in applied.tables.items():
         target = table_path(folder, name)
         if name in CHILD_TABLES:
@@ -142,10 +146,18 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
             paths[name] = current[name] + [target]
         else:
             paths[name] = [target]
-        df.select(*TABLE_SCHEMAS[name].names).write.parquet(target)
-        if on_table_written is not None:
+        writes.append((name, df.select(*TABLE_SCHEMAS[name].names), target))
+    writes.append(("_events", applied.events, f"{folder}/_events"))
+
+    def write(item):
+        name, df, target = item
+        df.write.parquet(target)
+        if on_table_written is not None and name in TABLE_SCHEMAS:
             on_table_written(name)
-    applied.events.write.parquet(f"{folder}/_events")
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write, w) for w in writes]:
+            done.result()
     for df in cached:
         df.unpersist()
     written = {t: store.read_paths(t, paths[t]) for t in TABLES}
