@@ -25,20 +25,18 @@ QUANTILE_ACCURACY = 10_000
 
 
 def column_profile(feed: DataFrame) -> DataFrame:
-    """(file_name, column_name, rows, nulls, null_tokens, distinct_approx) for the 27 data columns."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in FEED_COLUMNS:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n_{c}"),
-                 F.count_if(F.col(c).isin(*NULL_TOKENS)).alias(f"t_{c}"),
-                 F.approx_count_distinct(c, DISTINCT_RSD).alias(f"d_{c}")]
-    per_file = feed.groupBy("file_name").agg(*aggs)
-    pairs = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                 F.col(f"n_{c}").cast("bigint").alias("nulls"),
-                 F.col(f"t_{c}").cast("bigint").alias("null_tokens"),
-                 F.col(f"d_{c}").cast("bigint").alias("distinct_approx"))
-        for c in FEED_COLUMNS])
-    return per_file.select("file_name", F.inline(pairs))
+    """(file_name, column_name, rows, nulls, null_tokens, distinct_approx) for the 27 data columns.
+
+    The feed is unpivoted to (file, column, value) first, so each group
+    carries one small sketch instead of a wide buffer of 27.
+    """
+    cells = feed.select("file_name", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FEED_COLUMNS])))
+    return cells.groupBy("file_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("nulls"),
+        F.count_if(F.col("value").isin(*NULL_TOKENS)).cast("bigint").alias("null_tokens"),
+        F.approx_count_distinct("value", DISTINCT_RSD).cast("bigint").alias("distinct_approx"))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
