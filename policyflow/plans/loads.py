@@ -121,8 +121,9 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     """Apply `batch` to the store's current state and publish the result.
 
     Stages kept rows, next tables, row events and the log in a new version
-    folder, audits them, then commits.  `on_table_written` is called with
-    each table name once that table is staged (progress reporting).  Returns the published log
+    folder, audits them, then commits.  Tables the load leaves unchanged are
+    not rewritten.  `on_table_written` is called with each table name once
+    that table is staged (progress reporting).  Returns the published log
     (file_name, table_name, inserted, updated).  Raises LoadRejected, leaving
     the current state as it was, when the audit finds violations.
     """
@@ -133,35 +134,42 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     current = store.table_paths()
     applied = apply_deliveries(store.tables(), kept, deliveries, cached)
 
-    # Upserted tables are written whole; insert-only child tables get one new
-    # segment holding just this load's rows, and keep their earlier segments.
-    # The seven writes are independent jobs, submitted together so Spark runs
-    # them side by side instead of one after another.
+    # Row events first: they say which tables this load changes at all.
+    applied.events.write.parquet(f"{folder}/_events")
+    events = spark.read.parquet(f"{folder}/_events")
+    changed = {r.table_name for r in events.select("table_name").distinct().collect()}
+
+    # A table the load does not change keeps its current folders.  A changed
+    # upserted table is written whole; a changed insert-only child table gets
+    # one new segment holding just this load's rows.  The writes are
+    # independent jobs, submitted together so Spark runs them side by side.
     paths: dict[str, list[str]] = {}
     writes = []
     for name, df in applied.tables.items():
         target = table_path(folder, name)
+        if name not in changed:
+            paths[name] = current[name]
+            continue
         if name in CHILD_TABLES:
             df = df.filter(F.col(ACTION) == "insert")
             paths[name] = current[name] + [target]
         else:
             paths[name] = [target]
         writes.append((name, df.select(*TABLE_SCHEMAS[name].names), target))
-    writes.append(("_events", applied.events, f"{folder}/_events"))
 
     def write(item):
         name, df, target = item
         df.write.parquet(target)
-        if on_table_written is not None and name in TABLE_SCHEMAS:
+        if on_table_written is not None:
             on_table_written(name)
 
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(write, w) for w in writes]:
-            done.result()
+    if writes:
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(write, w) for w in writes]:
+                done.result()
     for df in cached:
         df.unpersist()
     written = {t: store.read_paths(t, paths[t]) for t in TABLES}
-    events = spark.read.parquet(f"{folder}/_events")
     violations = [r for r in audit(written, events).collect() if r.violations]
     if violations:
         raise LoadRejected("; ".join(f"{r.table_name} {r.check}: {r.violations}" for r in violations))
