@@ -171,16 +171,15 @@ def policy_lookup(spark: SparkSession, data_dir: str,
     all-zero fraction dropped); texts that are not whole numbers match nothing.
     """
     t = read_tables(spark, data_dir)
-    for name in ("policies", "insured", "agents"):
-        t[name].createOrReplaceTempView(f"_lookup_{name}")
     query = """
         SELECT p.id, p.policy_number, p.policy_end_date, p.policy_type, i.insured_name, a.agent_email
-        FROM _lookup_policies p
-        LEFT JOIN _lookup_insured i ON i.id = p.insured_id
-        LEFT JOIN _lookup_agents a ON a.id = p.agent_id
+        FROM {policies} p
+        LEFT JOIN {insured} i ON i.id = p.insured_id
+        LEFT JOIN {agents} a ON a.id = p.agent_id
         WHERE p.policy_number IN (
             SELECT regexp_replace(regexp_extract(n, '^([0-9]+)', 1), '^0+(?=[0-9])', '')
             FROM (SELECT explode(:numbers) AS n)
             WHERE n RLIKE '^[0-9]+([.]0+)?$')
     """
-    return spark.sql(query, args={"numbers": F.array(*[F.lit(n) for n in numbers])})
+    return spark.sql(query, args={"numbers": F.array(*[F.lit(n) for n in numbers])},
+                     policies=t["policies"], insured=t["insured"], agents=t["agents"])
