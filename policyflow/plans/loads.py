@@ -80,15 +80,20 @@ def apply_batch(stored: dict[str, DataFrame], batch: DataFrame, stage_dir: str |
     return apply_deliveries(stored, kept_delivery_rows(batch, deliveries, stage_dir), deliveries)
 
 
-def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
+def audit(tables: dict[str, DataFrame], events: DataFrame,
+          changed: set[str] | None = None) -> DataFrame:
     """Violations among the rows a load inserts or changes: (table_name, check, violations).
 
+    With `changed`, tables outside it (which the load did not touch) are
+    skipped.
+
     Only touched rows are examined.  Each check joins the (delivery-sized)
     touched ids or references with one column of a stored table, so adaptive
     execution can broadcast the touched side and no stored table is shuffled.
     """
     parts = []
-    for t in TABLES:
+    checked = [t for t in TABLES if changed is None or t in changed]
+    for t in checked:
         touched = events.filter(F.col("table_name") == t).select(F.col("row_id").alias("_rid")).distinct()
         rows = tables[t].join(touched, tables[t]["id"] == touched["_rid"], "left_semi")
         any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[t]])
@@ -101,6 +106,8 @@ def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
                                 F.col("n")).groupBy("table_name", "check").agg(
             F.sum("n").alias("violations")))
     for child, column, parent in FOREIGN_KEYS:
+        if child not in checked:
+            continue
         touched = events.filter(F.col("table_name") == child).select(F.col("row_id").alias("_rid")).distinct()
         refs = (tables[child].join(touched, tables[child]["id"] == touched["_rid"], "left_semi")
                 .filter(F.col(column).isNotNull()).select(F.col(column).alias("_ref")))
@@ -111,6 +118,8 @@ def audit(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(f"foreign_key:{column}").alias("check"),
                                     F.count(F.lit(1)).alias("violations")))
+    if not parts:
+        return events.sparkSession.createDataFrame([], "table_name string, check string, violations bigint")
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "check", F.col("violations").cast("bigint"))
 
@@ -170,7 +179,7 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     for df in cached:
         df.unpersist()
     written = {t: store.read_paths(t, paths[t]) for t in TABLES}
-    violations = [r for r in audit(written, events).collect() if r.violations]
+    violations = [r for r in audit(written, events, changed).collect() if r.violations]
     if violations:
         raise LoadRejected("; ".join(f"{r.table_name} {r.check}: {r.violations}" for r in violations))
 
