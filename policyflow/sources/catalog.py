@@ -29,7 +29,7 @@ def create_tables_if_absent(spark: SparkSession, namespace: str, location: str |
     rows = []
     for t in TABLES:
         name = f"`{namespace}`.`{t}`"
-        created = not spark.catalog.tableExists(t, namespace)
+        created = not spark.catalog.tableExists(name)
         if created:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(TABLE_SCHEMAS[t])}) USING parquet")
         rows.append((t, created))
