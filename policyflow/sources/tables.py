@@ -32,9 +32,14 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, folder, t) for t in TABLES}
 
 
+def empty_table(spark: SparkSession, schema) -> DataFrame:
+    """An empty DataFrame with `schema`, built on the JVM side."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """Six empty tables with the declared schemas."""
-    return {t: spark.createDataFrame([], TABLE_SCHEMAS[t]) for t in TABLES}
+    return {t: empty_table(spark, TABLE_SCHEMAS[t]) for t in TABLES}
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str) -> None:
