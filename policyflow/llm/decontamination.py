@@ -23,23 +23,28 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", " "))
 
 
-def _template(plain: Column) -> Column:
+def _template(plain: Column, names: bool = True) -> Column:
     """Numbers, names and units as typed placeholders, all else in lower case.
 
     A name is any word with a capital first letter, wherever it stands, so a
-    passage reads the same in the middle of another text.
+    passage reads the same in the middle of another text.  Words all in capitals
+    are not names: a text may be written that way.
     """
     text = F.regexp_replace(plain, rf"{_BEGIN}\p{{N}}+{_APART}", "#")
-    text = F.regexp_replace(text, rf"{_BEGIN}\p{{Lu}}\p{{L}}*{_APART}", "@")
-    text = F.regexp_replace(text, rf"(?<=# )(?:{'|'.join(UNITS)}){_APART}", "~")
+    if names:
+        text = F.regexp_replace(text, rf"{_BEGIN}\p{{Lu}}\p{{Lu}}*\p{{Ll}}\p{{L}}*{_APART}", "@")
+    text = F.regexp_replace(text, rf"(?<=# )(?i:{'|'.join(UNITS)}){_APART}", "~")
     return F.lower(text)
 
 
 def _windows(words: Column, length: int) -> Column:
     """A hash of each run of `length` words; none for shorter texts."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
+    def hashes(w: Column) -> Column:
+        starts = F.when(F.size(w) >= length, F.sequence(F.lit(1), F.size(w) - length + 1)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, length)))
+    # Bound as a lambda's argument, the words are cut once per text, not once per window.
+    return F.get(F.transform(F.array(words), hashes), F.lit(0))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,26 +67,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     keys); a larger benchmark is joined by shuffling.
     """
     items = benchmark.select(F.col(item_col).alias("item"), _plain(F.col(item_text_col)).alias("plain")) \
-        .dropna().distinct().withColumn("words", F.split("plain", " ")) \
-        .withColumn("template", F.split(_template(F.col("plain")), " "))
-    places = (items.select("item", "template", F.posexplode(_windows(F.col("template"), length)).alias("place", "h"))
+        .dropna().distinct()
+    # Each item in two forms: as it reads with names as placeholders, and as it
+    # reads in a text all in capitals, where names cannot be told.
+    items = items.select("item", F.split("plain", " ").alias("words"), F.posexplode(F.array(
+        F.split(_template(F.col("plain")), " "), F.split(_template(F.col("plain"), names=False), " ")))
+        .alias("form", "template"))
+    places = (items.select("item", "form", "template", F.posexplode(_windows(F.col("template"), length)).alias("place", "h"))
               # A window without two words of its own could stand for anything.
               .filter(F.size(F.filter(F.slice("template", F.col("place") + 1, length),
                                       lambda w: ~w.isin("#", "@", "~"))) >= 2)
-              .select("item", "place", "h"))
+              .select("item", "form", "place", "h"))
     places = staged(places, "benchmark-windows")
-    sizes = places.groupBy("item").agg(F.count("*").alias("windows"))
+    sizes = places.groupBy("item", "form").agg(F.count("*").alias("windows"))
     few = places.count() <= max_broadcast_windows
     bounded = F.broadcast if few else (lambda df: df)
 
     texts = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("plain")).filter("id IS NOT NULL")
     hits = (texts.select("id", F.posexplode(_windows(F.split(_template(F.col("plain")), " "), length)).alias("at", "h"))
             .join(bounded(places), "h")
-            .groupBy("id", "item", (F.col("at") - F.col("place")).alias("shift"))
+            .groupBy("id", "item", "form", (F.col("at") - F.col("place")).alias("shift"))
             .agg(F.collect_set("place").alias("places")))
-    likely = (hits.groupBy("id", "item")
+    likely = (hits.groupBy("id", "item", "form")
               .agg(F.collect_list(F.struct("shift", "places")).alias("runs"))
-              .join(bounded(sizes), "item")
+              .join(bounded(sizes), ["item", "form"])
               .filter(F.size(F.array_distinct(F.flatten("runs.places"))) >= min_share * F.col("windows")))
     likely = staged(likely, "benchmark-candidates")
 
@@ -91,13 +100,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     pairs = F.transform(slots, lambda p: F.struct(F.get("words", p).alias("item"),
                                                   F.get("doc_words", p + F.col("run.shift")).alias("doc")))
     fitting = (likely.join(texts, "id")
-               .select("id", "item", "windows", "runs", F.split("plain", " ").alias("doc_words"))
-               .join(bounded(items.select("item", "words", "template")), "item")
+               .select("id", "item", "form", "windows", "runs", F.split("plain", " ").alias("doc_words"))
+               .join(bounded(items), ["item", "form"])
                .withColumn("run", F.explode("runs"))
                .withColumn("pairs", F.array_distinct(pairs))
                .filter(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
-               .select("id", "item", "windows", F.explode("run.places").alias("place"))
-               .groupBy("id", "item", "windows").agg(F.count_distinct("place").alias("found"))
+               .select("id", "item", "form", "windows", F.explode("run.places").alias("place"))
+               .groupBy("id", "item", "form", "windows").agg(F.count_distinct("place").alias("found"))
                .filter(F.col("found") >= min_share * F.col("windows")))
     return fitting.groupBy("id").agg(F.sort_array(F.collect_set("item")).alias("items"),
                                      F.max(F.col("found") / F.col("windows")).alias("share")) \

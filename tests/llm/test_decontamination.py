@@ -20,7 +20,7 @@ def test_finds_copies_and_changed_parameters(table):
         (11, f"{FILLER}\n" + ITEMS[0][1].replace("Anna", "Carla").replace("Ben", "Dora").replace("12", "57")
          .replace("dollars", "euros")),
         (12, FILLER), (13, None), (14, ""), (15, "Too short"),
-        (16, ITEMS[1][1].upper().lower() + " " + ITEMS[0][1]),
+        (16, ITEMS[1][1].upper() + " " + ITEMS[0][1]),
         (17, " ".join(ITEMS[1][1].split()[:9])),
     ]
     got = found(table, docs)
