@@ -42,12 +42,12 @@ def test_long_texts_take_linear_time():
 def test_context_finds_what_no_pattern_describes(table):
     docs = [(i, f"please call +1 (555) 010-{1000 + i} now") for i in range(40)]
     docs += [(100 + i, f"ring mobile +44{7000000 + i} today") for i in range(40)]
-    docs += [(200, "ring mobile +449 today"), (201, "room 12345 is free"), (202, None), (203, "")]
+    docs += [(200, "ring mobile +44990 today"), (201, "room 12345 is free"), (202, None), (203, "")]
     got = {r.doc_id: ([tuple(s) for s in r.base], [tuple(s) for s in r.found])
            for r in find_personal_data(table(docs, "doc_id long, text string")).collect()}
     assert len(got) == len(docs)
     assert got[0] == ([("phone", 12, 29)], []) and got[201] == got[202] == got[203] == ([], [])
-    assert got[200] == ([], [("phone", 12, 16)])
+    assert got[200] == ([], [("phone", 12, 18)])
 
 
 def test_odd_tables(table):
