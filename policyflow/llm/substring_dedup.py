@@ -62,6 +62,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
+    # Both joins below start from this same table, so its texts are shuffled once.
+    known_texts = texts.filter("id IS NOT NULL")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -72,8 +74,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             ids = part.column("id").take(pa.array(np.searchsorted(words.first, at[new], side="right") - 1))
             yield pa.RecordBatch.from_arrays([ids, pa.array(half[new].view(np.int64))], ["id", "half"])
 
-    halves = staged(texts.filter("id IS NOT NULL").mapInArrow(sample, f"id {kind}, half long"), "half-passages")
-    repeated = halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b").select("half")
+    halves = staged(known_texts.mapInArrow(sample, f"id {kind}, half long"), "half-passages")
+    repeated = staged(halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                      .filter("a < b").select("half"), "repeated-halves")
     marks = halves.join(repeated, "half").groupBy("id").agg(F.collect_set("half").alias("halves"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 pa.array(np.concatenate([count, 0 * rest]).astype(np.int32)),
             ], ["key", "id", "at", "decided"])
 
-    found = texts.join(marks, "id").mapInArrow(windows, f"key long, id {kind}, at int, decided int")
+    found = known_texts.join(marks, "id").mapInArrow(windows, f"key long, id {kind}, at int, decided int")
     earlier = F.min(F.when(F.col("decided") == 0, F.col("id"))).over(Window.partitionBy("key"))
     removed = (found.withColumn("earlier", earlier).filter("decided > 0 OR id > earlier")
                .groupBy("id").agg(F.collect_list("at").alias("at"),
@@ -132,6 +135,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), _kept_text(words, gone),
             ], ["id", "n_words", "n_removed", "text"])
 
-    return (texts.join(removed, "id", "left")
+    return (known_texts.join(removed, "id", "left")
+            .unionByName(texts.filter("id IS NULL"), allowMissingColumns=True)
             .mapInArrow(cut, f"id {kind}, n_words long, n_removed long, text string")
             .withColumnRenamed("id", id_col))

@@ -117,7 +117,7 @@ class _Anchors:
 
     def __init__(self, column: pa.Array, length: int):
         self.data, self.offsets = utf8(column)
-        short = max(length // 4, 1)
+        short = max(length // 6, 1)
         hashes = rolling_hashes(byte_codes(self.data), short)
         chosen = minimum_positions(hashes, length - short + 1)
         self.at = np.flatnonzero(in_runs(self.offsets, length, len(self.data)))
@@ -168,6 +168,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
+    # Both joins below start from this same table, so its texts are shuffled once.
+    known_texts = texts.filter("id IS NOT NULL")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -176,15 +178,15 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             new[1:] = found.place[1:] != found.place[:-1]
             cells = np.stack([found.texts(found.at[new]).astype(np.uint64), found.hash[new]], axis=1)
             cells, times = np.unique(cells.view("u8,u8").ravel(), return_counts=True)
-            # One row per document and string; a sign tells that the document repeats it.
+            # One row per document and string, or two if the document repeats it.
+            cells = np.repeat(cells, np.minimum(times, 2))
             ids = part.column("id").take(pa.array(cells["f0"].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(cells["f1"].view(np.int64)), pa.array(times > 1)],
-                                             ["id", "anchor", "twice"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(cells["f1"].view(np.int64))], ["id", "anchor"])
 
-    anchors = staged(texts.filter("id IS NOT NULL").mapInArrow(sample, f"id {kind}, anchor long, twice boolean"),
+    anchors = staged(known_texts.mapInArrow(sample, f"id {kind}, anchor long"),
                      "text-anchors")
-    repeated = (anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
-                .filter("n > 1 OR twice").select("anchor"))
+    repeated = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"),
+                      "repeated-anchors")
     marks = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +212,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 pa.array(done), pieces,
             ], ["key", "id", "at", "runs", "done", "piece"])
 
-    pieces = texts.join(marks, "id").mapInArrow(
+    pieces = known_texts.join(marks, "id").mapInArrow(
         shards, f"key long, id {kind}, at int, runs int, done boolean, piece binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,6 +273,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 _ragged(data[~gone], ends - kept, kept),
             ], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(removed, "id", "left")
+    return (known_texts.join(removed, "id", "left")
+            .unionByName(texts.filter("id IS NULL"), allowMissingColumns=True)
             .mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("id", id_col))
