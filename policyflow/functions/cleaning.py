@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from policyflow.specs import AMOUNT_TYPE, NULL_TOKENS, STRIPPED_CHARS
 
 # Shape of a month/day/year date: one or two digits, '/', one or two digits, '/', four digits.
-US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Whole number text: digits, optionally followed by an all-zero fraction.
-INT_PATTERN = r"^\d+(\.0+)?$"
+INT_PATTERN = r"^\d+(\.0+)?\z"
 # Plain decimal text with at most two decimals.
-AMOUNT_PATTERN = r"^\d+(\.\d{1,2})?$"
+AMOUNT_PATTERN = r"^\d+(\.\d{1,2})?\z"
 
 
 def null_tokens_to_null(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -80,4 +80,5 @@ def us_date_text(c: Column) -> Column:
 
 def utc_wall_clock(ts: Column) -> Column:
     """A timestamp (an instant) as UTC wall-clock time without zone, whatever the session zone."""
-    return F.to_utc_timestamp(ts, F.current_timezone()).cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -27,6 +27,3 @@ def stable_uuid(entity: str, *parts: Column) -> Column:
     """Name-based UUID text of `entity` and the given key columns."""
     h = F.md5(F.concat_ws(_SEPARATOR, F.lit(entity), *[_part(p) for p in parts]))
     return F.regexp_replace(h, _UUID_SHAPE, "$1-$2-$3-$4-$5")
-
-
-UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policyflow.operators.validate import feed_rejects
 from policyflow.specs import CONFLICT_COLUMNS, FEED_COLUMNS
 
 
@@ -49,6 +50,19 @@ def kept_rows(clean: DataFrame, conflicts: DataFrame | None = None) -> DataFrame
     return kept
 
 
+def held_back(feed: DataFrame, clean: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Lines a load leaves out, once for each reason: invalid columns, and match keys in conflict."""
+    columns = ("file_name", "policy_number", "column_name", "reason", "raw_value")
+    parts = [feed_rejects(feed).select(*columns)]
+    for entity, (key, _) in CONFLICT_COLUMNS.items():
+        keys = conflicts.filter(F.col("entity") == entity).select(
+            F.col("file_name").alias("_qf"), F.col("key_value").alias("_qk"))
+        parts.append(clean.join(keys, (clean["file_name"] == keys["_qf"]) & clean[key].eqNullSafe(keys["_qk"]))
+                     .select("file_name", F.col("policy_number").cast("string"), F.lit(key).alias("column_name"),
+                             F.lit("conflict").alias("reason"), F.col("_qk").alias("raw_value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_feed_rows(feed: DataFrame) -> DataFrame:
     """Distinct raw feed rows occurring two or more times in the same delivery."""
     return (

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from policyflow.functions.cleaning import utc_wall_clock
 from policyflow.functions.ids import stable_uuid
-from policyflow.operators.quarantine import conflicting_match_keys, kept_rows
+from policyflow.operators.quarantine import conflicting_match_keys, held_back, kept_rows
 from policyflow.operators.validate import clean_feed
 from policyflow.specs import (
     AGENTS, CHILDREN, INSURED, POLICIES, TABLE_SCHEMAS, TABLES, Child, Dimension,
@@ -238,7 +238,9 @@ def kept_delivery_rows(feed: DataFrame, deliveries: DataFrame, stage_dir: str) -
     `stage_dir` instead of being recomputed by each user.
     """
     clean = stage(clean_feed(feed), f"{stage_dir}/_clean")
-    kept = kept_rows(clean, conflicting_match_keys(clean))
+    conflicts = stage(conflicting_match_keys(clean), f"{stage_dir}/_conflicts")
+    held_back(feed, clean, conflicts).write.parquet(f"{stage_dir}/_quarantine")
+    kept = kept_rows(clean, conflicts)
     return stage(_ordered(kept, deliveries), f"{stage_dir}/_kept")
 
 

@@ -136,48 +136,51 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     (file_name, table_name, inserted, updated).  Raises LoadRejected, leaving
     the current state as it was, when the audit finds violations.
     """
+    start = store.head_number()
     folder = store.new_version_folder()
     deliveries = deliveries_of(batch)
     kept = kept_delivery_rows(batch, deliveries, folder)
     cached: list[DataFrame] = []
     current = store.table_paths()
-    applied = apply_deliveries(store.tables(), kept, deliveries, cached)
-
-    # Row events first: they say which tables this load changes at all.
-    applied.events.write.parquet(f"{folder}/_events")
-    events = spark.read.parquet(f"{folder}/_events")
-    changed = {r.table_name for r in events.select("table_name").distinct().collect()}
-
-    # A table the load does not change keeps its current folders.  A changed
-    # upserted table is written whole; a changed insert-only child table gets
-    # one new segment holding just this load's rows.  The writes are
-    # independent jobs, submitted together so Spark runs them side by side.
-    paths: dict[str, list[str]] = {}
-    writes = []
-    for name, df in applied.tables.items():
-        target = table_path(folder, name)
-        if name not in changed:
-            paths[name] = current[name]
-            continue
-        if name in CHILD_TABLES:
-            df = df.filter(F.col(ACTION) == "insert")
-            paths[name] = current[name] + [target]
-        else:
-            paths[name] = [target]
-        writes.append((name, df.select(*TABLE_SCHEMAS[name].names), target))
-
-    def write(item):
-        name, df, target = item
-        df.write.parquet(target)
-        if on_table_written is not None:
-            on_table_written(name)
-
-    if writes:
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(write, w) for w in writes]:
-                done.result()
-    for df in cached:
-        df.unpersist()
+    try:
+        applied = apply_deliveries(store.tables(), kept, deliveries, cached)
+
+        # Row events first: they say which tables this load changes at all.
+        applied.events.write.parquet(f"{folder}/_events")
+        events = spark.read.parquet(f"{folder}/_events")
+        changed = {r.table_name for r in events.select("table_name").distinct().collect()}
+
+        # A table the load does not change keeps its current folders.  A changed
+        # upserted table is written whole; a changed insert-only child table gets
+        # one new segment holding just this load's rows.  The writes are
+        # independent jobs, submitted together so Spark runs them side by side.
+        paths: dict[str, list[str]] = {}
+        writes = []
+        for name, df in applied.tables.items():
+            target = table_path(folder, name)
+            if name not in changed:
+                paths[name] = current[name]
+                continue
+            if name in CHILD_TABLES:
+                df = df.filter(F.col(ACTION) == "insert")
+                paths[name] = current[name] + [target]
+            else:
+                paths[name] = [target]
+            writes.append((name, df.select(*TABLE_SCHEMAS[name].names), target))
+
+        def write(item):
+            name, df, target = item
+            df.write.parquet(target)
+            if on_table_written is not None:
+                on_table_written(name)
+
+        if writes:
+            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+                for done in [pool.submit(write, w) for w in writes]:
+                    done.result()
+    finally:
+        for df in cached:
+            df.unpersist()
     written = {t: store.read_paths(t, paths[t]) for t in TABLES}
     violations = [r for r in audit(written, events, changed).collect() if r.violations]
     if violations:
@@ -186,7 +189,7 @@ def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
     load_log(deliveries, kept, events).write.parquet(f"{folder}/_log")
     if files is None:
         files = [r.file_name for r in deliveries.select("file_name").collect()]
-    store.publish(folder, files, paths)
+    store.publish(folder, files, paths, after=start)
     return spark.read.parquet(f"{folder}/_log")
 
 

@@ -179,7 +179,7 @@ def policy_lookup(spark: SparkSession, data_dir: str,
         WHERE p.policy_number IN (
             SELECT regexp_replace(regexp_extract(n, '^([0-9]+)', 1), '^0+(?=[0-9])', '')
             FROM (SELECT explode(:numbers) AS n)
-            WHERE n RLIKE '^[0-9]+([.]0+)?$')
+            WHERE n RLIKE '^[0-9]+([.]0+)?\\\\z')
     """
     return spark.sql(query, args={"numbers": F.array(*[F.lit(n) for n in numbers])},
                      policies=t["policies"], insured=t["insured"], agents=t["agents"])

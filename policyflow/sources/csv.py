@@ -56,9 +56,12 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Feed CSV files under `path` as all-string rows with file_name, columns bound by header name.
 
     Every header column is read as text (no inference); the 27 feed columns
-    are then picked by name, so the column order inside a file does not matter.
+    are then picked by name, so the files' column order does not matter.  All
+    files under one `path` must share it: a file with another header is an error
+    when the rows are read, never silently bound to the wrong columns.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    header = spark.read.options(**READ_OPTIONS).csv(path).schema
+    raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(header).csv(path)
     missing = [c for c in FEED_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"feed files lack columns: {missing}")
