@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 from policyflow.llm.components import component_labels
 from policyflow.llm.similar_sets import Shingles, band_keys, distinct_in_rows, links, regions, runs_of
-from policyflow.llm.staging import slices, staged
+from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import mix, span_hashes, spread, utf8
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
+# A 64-bit code for every code point.
+_POINT_CODES = mix(np.arange(1, 0x110001, dtype=np.uint64))
+
+
 def _letters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code points of UTF-8 bytes as 64-bit codes, with row bounds in code points."""
+    if not (data & 0x80).any():
+        return _POINT_CODES[data], bounds
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return mix(points.astype(np.uint64) + np.uint64(1)), before[bounds]
+    return _POINT_CODES[points], before[bounds]
 
 
 def letter_shingles(length: int) -> Shingles:
@@ -78,7 +84,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kind = texts.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             lines = _Lines(part.column("text"))
             chosen = np.flatnonzero(lines.filled)
             starts, ends = lines.starts[chosen], lines.ends[chosen]
@@ -114,7 +120,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                       F.col("lines.region").alias("region")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             lines = _Lines(part.column("text"))
             row, line = spread(part.column("line"))
             chosen = lines.first[row] + line.to_numpy(zero_copy_only=False)
@@ -136,7 +142,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .groupBy("id").agg(F.collect_set("line").alias("lines")))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             lines = _Lines(part.column("text"))
             row, line = spread(part.column("lines"))
             gone = np.zeros(len(lines.starts), dtype=bool)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.staging import slices, staged
+from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import Words
 
 BUCKETS = 1 << 14          # hashed words
@@ -151,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                         _length(docs, length_col).alias("length")).join(F.broadcast(chosen), "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             bounds, index, value = features(part.column("text"), part.column("length").to_numpy())
             at = pa.array(bounds.astype(np.int32))
             yield pa.RecordBatch.from_arrays(
@@ -184,7 +184,7 @@ def score(docs: DataFrame, model: FactorisationMachine | None, text_col: str = "
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
+        for part in slices(batches, text_col, CACHED):
             lengths = part.column("_length").to_numpy()
             given = shared.value.scores(*features(part.column(text_col), lengths))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(given)],

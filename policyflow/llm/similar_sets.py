@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from policyflow.llm.components import component_labels
 from policyflow.llm.staging import slices, staged
-from policyflow.llm.text_arrays import Words, mix, rolling_hashes
+from policyflow.llm.text_arrays import Words, mix, rolling_hashes, run_hashes, running_sums
 
 # Shingles of a column of texts: hashes, distinct in each text, and row bounds.
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -35,12 +35,14 @@ def runs_of(codes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarr
     """Hashes of all runs of `length` codes, and their row numbers; a shorter row is one run."""
     sizes = np.diff(first)
     counts = np.where(sizes >= length, sizes - length + 1, np.minimum(sizes, 1))
+    upto = np.cumsum(counts)
     rows = np.repeat(np.arange(len(sizes)), counts)
-    at = np.arange(len(rows)) + np.repeat(first[:-1] - (np.cumsum(counts) - counts), counts)
-    full = rolling_hashes(codes, length)
+    at = np.arange(len(rows)) + np.repeat(first[:-1] - (upto - counts), counts)
+    sums = running_sums(codes)
+    full = rolling_hashes(codes, length, sums)
     out = full[np.minimum(at, len(full) - 1)] if len(full) else np.zeros(len(at), dtype=np.uint64)
-    for k in np.flatnonzero((sizes > 0) & (sizes < length)):
-        out[np.searchsorted(rows, k)] = rolling_hashes(codes[first[k]:first[k + 1]], int(sizes[k]))[0] ^ np.uint64(sizes[k])
+    short = np.flatnonzero((sizes > 0) & (sizes < length))
+    out[upto[short] - 1] = run_hashes(sums, first[short], first[short + 1]) ^ sizes[short].astype(np.uint64)
     return out, rows
 
 

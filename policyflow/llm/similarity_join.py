@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policyflow.llm.components import component_labels
 from policyflow.llm.similar_sets import band_keys, links, regions, word_shingles
-from policyflow.llm.staging import slices, staged
+from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import mix
 
 
@@ -36,7 +36,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kind = texts.schema["id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             values, bounds = shingles(part.column("text"))
             sizes = np.diff(bounds)
             some = np.flatnonzero(sizes)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policyflow.llm.staging import slices, staged
+from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import Words, covered, in_runs, minimum_positions, rolling_hashes, spread
 
 
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     known_texts = texts.filter("id IS NOT NULL")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             words = Words(part.column("text"))
             at, half, place = _halves(words, length)
             new = np.ones(len(at), dtype=bool)
@@ -120,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                                   F.collect_list(F.greatest("decided", F.lit(1))).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             words = Words(part.column("text"))
             row, at = spread(part.column("at"))
             runs = spread(part.column("runs"))[1].to_numpy(zero_copy_only=False)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.staging import slices, staged
+from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import (
     byte_codes, covered, in_runs, minimum_positions, rolling_hashes, spread, utf8,
 )
@@ -172,7 +172,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known_texts = texts.filter("id IS NOT NULL")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             found = _Anchors(part.column("text"), length)
             new = np.ones(len(found.at), dtype=bool)
             new[1:] = found.place[1:] != found.place[:-1]
@@ -252,7 +252,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .groupBy("id").agg(F.collect_list("at").alias("at"), F.collect_list("runs").alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", CACHED):
             data, offsets = utf8(part.column("text"))
             row, at = spread(part.column("at"))
             runs = spread(part.column("runs"))[1].to_numpy(zero_copy_only=False)

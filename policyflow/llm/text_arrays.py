@@ -33,17 +33,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
-        np.multiply.accumulate(out, out=out)
-    return out
+# The multiplicative inverse of _ODD modulo 2**64.
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
+_KEPT_POWERS = 1 << 23
+_powers_of: dict[np.uint64, np.ndarray] = {}
 
 
-def _inverse(odd: np.uint64) -> np.uint64:
-    """The multiplicative inverse of an odd number modulo 2**64."""
-    return np.uint64(pow(int(odd), -1, 2**64))
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first n powers of `base`; up to 64 MB of them are kept for the task's next batches."""
+    known = _powers_of.get(base)
+    if known is None or len(known) < n:
+        known = np.full(max(n, 1), base, dtype=np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if n <= _KEPT_POWERS:
+            _powers_of[base] = known
+    return known[:n]
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,18 +72,29 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return np.zeros(0, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers(_ODD, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_inverse(_ODD), len(data) + 1)[starts]
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
                + (ends - starts).astype(np.uint64))
 
 
-def rolling_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of 64-bit codes follows; one more than there are codes."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _powers(_ODD, len(codes)), out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of codes from `starts` to `ends`."""
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(sums))[starts])
+
+
+def rolling_hashes(codes: np.ndarray, length: int, sums: np.ndarray | None = None) -> np.ndarray:
     """A hash of each run of `length` consecutive 64-bit codes (len - length + 1 of them)."""
     n = len(codes) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * _powers(_ODD, len(codes)), out=sums[1:])
-    return mix((sums[length:] - sums[:n]) * _powers(_inverse(_ODD), n))
+    sums = running_sums(codes) if sums is None else sums
+    return mix((sums[length:] - sums[:n]) * _powers(_INVERSE, n))
 
 
 def byte_codes(data: np.ndarray) -> np.ndarray:
