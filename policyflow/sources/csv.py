@@ -13,6 +13,9 @@ comes from the number of files.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,23 +55,39 @@ WRITE_OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under `path`, those with the same header line together.
+
+    Only one row per distinct header, with its file names, reaches the driver.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    headers = lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in r.files] for r in groups.orderBy("header").collect()]
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Feed CSV files under `path` as all-string rows with file_name, columns bound by header name.
 
-    Every header column is read as text (no inference); the 27 feed columns
-    are then picked by name, so the files' column order does not matter.  All
-    files under one `path` must share it: a file with another header is an error
-    when the rows are read, never silently bound to the wrong columns.
+    Each file is bound by its own header, so files may differ in column order
+    and carry further columns.  Every column is read as text (no inference).  A
+    file that lacks one of the 27 feed columns is an error.
     """
-    header = spark.read.options(**READ_OPTIONS).csv(path).schema
-    raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(header).csv(path)
-    missing = [c for c in FEED_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"feed files lack columns: {missing}")
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in FEED_CSV_SCHEMA.names],
-    )
+    parts = []
+    for files in _files_by_header(spark, path):
+        header = spark.read.options(**READ_OPTIONS).csv(files[0]).schema
+        missing = [c for c in FEED_COLUMNS if c not in header.names]
+        if missing:
+            raise ValueError(f"{files[0]} lacks columns: {missing}")
+        raw = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(header).csv(files)
+        parts.append(raw.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            *[F.col(f"`{c}`").cast("string").alias(c) for c in FEED_CSV_SCHEMA.names]))
+    if not parts:
+        raise ValueError(f"no feed file under {path}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:

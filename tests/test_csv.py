@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from policyflow.sources.csv import read_delimited, read_feed_csv, write_delimited
+from policyflow.sources.csv import WRITE_OPTIONS, read_delimited, read_feed_csv, write_delimited
 from policyflow.specs import FEED_COLUMNS, TABLE_SCHEMAS
 
 # Made-up awkward values for the test: separators, quotes, line breaks, outer spaces, Unicode.
@@ -27,6 +28,20 @@ def test_feed_csv_round_trip_by_header_name(spark, tmp_dir):
     assert back == want
 
 
+def test_each_feed_file_is_bound_by_its_own_header(spark, tmp_dir):
+    rows = [tuple(f"{c}-{i}" for c in FEED_COLUMNS) for i in range(2)]
+    schema = ", ".join(f"{c} string" for c in FEED_COLUMNS)
+    landing = f"{tmp_dir}/mixed orders"
+    for row, columns in zip(rows, (FEED_COLUMNS, [*reversed(FEED_COLUMNS), "note"])):
+        df = spark.createDataFrame([row], schema).withColumn("note", F.lit("extra")).select(*columns)
+        df.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).csv(landing)
+    assert sorted(tuple(r)[1:] for r in read_feed_csv(spark, landing).collect()) == rows
+
+    df.drop("insured_name").coalesce(1).write.mode("append").options(**WRITE_OPTIONS).csv(landing)
+    with pytest.raises(ValueError, match="insured_name"):
+        read_feed_csv(spark, landing)
+
+
 def test_export_round_trip_typed(spark, tmp_dir):
     ts = dt.datetime(2024, 1, 2, 3, 4, 5)
     rows = [(f"id-{i}", v, "F", 41, v, "City", None, 1234, "Country", "Co", ts, ts)
