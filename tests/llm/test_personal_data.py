@@ -35,7 +35,8 @@ def test_base_spans_match_the_patterns():
 
 
 def test_long_texts_take_linear_time():
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, "@" * 300_000, "+1" + " " * 300_000):
+    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, "@" * 300_000, "+1" + " " * 300_000,
+                 "a" * 300_000 + " @", "1 " * 150_000 + "a", "(1" * 150_000):
         personal_data.scan(text)
 
 
@@ -50,6 +51,18 @@ def test_context_finds_what_no_pattern_describes(table):
     assert got[200] == ([], [("phone", 12, 18)])
 
 
+def test_context_finds_other_ways_of_writing(table):
+    docs = [(i, f"her phone: +1 (555) 010-{1000 + i} at home") for i in range(40)]
+    docs += [(50 + i, f"order no. {7300000 + 7 * i} at home") for i in range(40)]
+    new = ["555 010 7788", "(555) 010-7789", "5550107790", "0555/0107791"]
+    docs += [(100 + i, f"my phone {number}, or write") for i, number in enumerate(new)]
+    docs += [(200, "my order 555 010 7788, or write"), (201, "phone 1234 5678 9012 3456 7890 1")]
+    got = {r.doc_id: [tuple(s) for s in r.found]
+           for r in find_personal_data(table(docs, "doc_id long, text string")).collect()}
+    assert {i: spans for i, spans in got.items() if spans} \
+        == {100 + i: [("phone", 9, 9 + len(number))] for i, number in enumerate(new)}
+
+
 def test_odd_tables(table):
     schema = "seen string, doc_id long, text string, base int"
     assert find_personal_data(table([], schema)).count() == 0
