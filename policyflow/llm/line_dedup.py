@@ -63,7 +63,7 @@ class _Lines:
             pa.py_buffer(self.data[at])).cast(pa.string())
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 10,
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5,
                           percent: int = 80, bands: int = 10, width: int = 4) -> DataFrame:
     """Keep one line of each group of similar lines: (id, n_lines, n_removed, text), one row per row.
 

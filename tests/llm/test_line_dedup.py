@@ -7,7 +7,7 @@ def shingle_set(line, length):
     return {line[i:i + length] for i in range(max(len(line) - length + 1, 1))}
 
 
-def brute_force(docs, length=10, percent=80):
+def brute_force(docs, length=5, percent=80):
     lines = [(i, k, line) for i, t in sorted(docs) if t is not None for k, line in enumerate(t.split("\n")) if line.strip()]
     sets = [shingle_set(x[2], length) for x in lines]
     root = list(range(len(lines)))
@@ -40,6 +40,13 @@ def test_matches_brute_force(table, word_list):
         assert r.n_lines == (0 if before is None else before.count("\n") + 1)
 
 
+def test_lines_of_ordinary_length_with_one_change(table):
+    line = "Copyright 2019-{} The Example Authors, all rights reserved by us."
+    docs = [(1, line.format(2023) + "\nfirst"), (2, line.format(2024) + "\nother")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(table(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "other"}
+
+
 def test_odd_tables(table):
     schema = "line string, doc_id long, text string, region int"
     assert remove_repeated_lines(table([], schema)).count() == 0
