@@ -64,7 +64,7 @@ class _Lines:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5,
-                          percent: int = 80, bands: int = 10, width: int = 4) -> DataFrame:
+                          percent: int = 80, bands: int = 24, width: int = 4) -> DataFrame:
     """Keep one line of each group of similar lines: (id, n_lines, n_removed, text), one row per row.
 
     Two lines are similar when their sets of `length`-character shingles have a
@@ -73,8 +73,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     space are never removed.
 
     Equal lines are counted once.  MinHash keys bring lines that may be similar
-    together (a pair at 90 % meets with probability 0.9999, one just at 80 % with
-    0.995), exact overlaps decide, and a distributed union-find forms the groups.
+    together (a pair just at 80 % misses all 24 of them with probability 3e-6),
+    exact overlaps decide, and a distributed union-find forms the groups.
 
     A null text stays null and has no lines, an empty text has one.  Rows without an
     id stay whole and do not count as a place.  Ids should be unique: rows that

@@ -33,7 +33,7 @@ def test_matches_brute_force(table, word_list):
 
     docs = [(i * 3 % 61, "\n".join(draw.choice([line(), line(), "", "  "]) for _ in range(5))) for i in range(60)]
     docs += [(100, None), (101, ""), (102, "\n\n"), (103, "end\n"), (104, "end"), (105, docs[0][1])]
-    rows = remove_repeated_lines(table(docs, "doc_id long, text string"), bands=24, width=2).collect()
+    rows = remove_repeated_lines(table(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in rows} == brute_force(docs)
     for r in rows:
         before = dict(docs)[r.doc_id]
