@@ -35,6 +35,19 @@ def test_values_must_fit_together(table):
     assert found(table, [(1, text)]) == {}
 
 
+def test_values_with_separators_and_longer_names(table):
+    changed = ITEMS[0][1].replace("12", "1,200").replace("3 dollars", "2.50 dollars")
+    docs = [(1, changed), (2, changed.replace("Anna", "Carla Maria Lee", 1).replace("Anna", "Carla")),
+            (3, f"{FILLER}. Yesterday {changed}")]
+    assert {i: items for i, (items, _) in found(table, docs).items()} == {1: [1], 2: [1], 3: [1]}
+
+
+def test_changed_ordinary_words(table):
+    one, two = ITEMS[0][1].replace("gives", "hands"), ITEMS[1][1].replace("lies", "is").replace("great", "long")
+    more = two.replace("city", "town").replace("country", "land").replace("between", "by")
+    assert found(table, [(1, one), (2, two), (3, more)]) == {1: ([1], 0.95), 2: ([2], 0.89)}
+
+
 def test_odd_tables(table):
     assert found(table, []) == {} and found(table, [(1, ITEMS[0][1])], items=[]) == {}
     rows = [(1, ITEMS[0][1], "x", 1)] * 2 + [(None, ITEMS[0][1], None, None)]
