@@ -147,7 +147,7 @@ def _ragged(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.Array
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 100) -> DataFrame:
+                          length: int = 100, most: int = 10_000) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts earlier:
     (id, n_bytes, n_removed, n_spans, kept), one row per row.
 
@@ -161,7 +161,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     an earlier place in the shard, and sends the rest, as pieces of text, to
     where windows with the same short string meet.  There, sorted windows are
     merged by binary search.  A passage that very many documents share leaves
-    one piece per shard.
+    one piece per shard.  Around a short string that occurs more than `most`
+    times, each window travels alone under its own hash, so only equal windows
+    meet and no task holds all surroundings of a common phrase.
 
     Null and empty texts have no bytes.  Rows without an id stay whole.  Ids should
     be unique: of rows that share one, either may count as the earlier.
@@ -185,27 +187,33 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     anchors = staged(known_texts.mapInArrow(sample, f"id {kind}, anchor long"),
                      "text-anchors")
-    repeated = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"),
+    repeated = staged(anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+                      .select("anchor", F.when(F.col("n") > most, F.col("anchor")).alias("common")),
                       "repeated-anchors")
-    marks = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    marks = anchors.join(repeated, "anchor").groupBy("id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set("common").alias("common"))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             part = part.sort_by("id")
             found = _Anchors(part.column("text"), length)
-            known = np.unique(spread(part.column("anchors"))[1].to_numpy(zero_copy_only=False).view(np.uint64))
+            known, common = (np.unique(spread(part.column(c))[1].to_numpy(zero_copy_only=False).view(np.uint64))
+                             for c in ("anchors", "common"))
             go = np.isin(found.hash, known)
             at, place, anchor = found.at[go], found.place[go], found.hash[go]
             later = _later_in_shard(found.data, at, length)
-            new = _run_starts(at, later, np.where(later, -1, place))
+            alone = np.isin(anchor, common) & ~later
+            new = _run_starts(at, later, np.where(later, -1, place)) | alone
             first = np.flatnonzero(new)
             counts = np.diff(np.append(first, len(at)))
             done = later[first]
             begins = at[first]
             doc = found.texts(begins)
-            pieces = _ragged(found.data, begins, np.where(done, 0, counts + length - 1))
+            pieces = _ragged(found.data, begins, np.where(done | alone[first], 0, counts + length - 1))
             # Decided runs travel under keys of their own.
             key = np.where(done, anchor[first] + begins.astype(np.uint64), anchor[first])
+            if alone.any():
+                key[alone[first]] = rolling_hashes(byte_codes(found.data), length)[at[alone]]
             yield pa.RecordBatch.from_arrays([
                 pa.array(key.view(np.int64)), part.column("id").take(pa.array(doc)),
                 pa.array((begins - found.offsets[doc]).astype(np.int32)), pa.array(counts.astype(np.int32)),
@@ -221,6 +229,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for part in slices(batches, "piece"):
             keys = part.column("key").to_numpy()
             data, offsets = utf8(part.column("piece"))
+            decided = part.column("done").to_numpy(zero_copy_only=False)
+            # A window that travels alone is a later one if the row before has its key.
+            again = np.concatenate([[keys[0] == last_key], keys[1:] == keys[:-1]])
+            alone = np.flatnonzero(again & ~decided & (np.diff(offsets) == 0))
             at = np.flatnonzero(in_runs(offsets, length, len(data)))
             full = rolling_hashes(byte_codes(data), length)[at] if len(at) else np.zeros(0, dtype=np.uint64)
             row = np.searchsorted(offsets, at, side="right") - 1
@@ -239,7 +251,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             new = np.flatnonzero(_run_starts(gone, where))
             where, begins = where[new], gone[new]
             counts = np.diff(np.append(new, len(gone)))
-            done = np.flatnonzero(part.column("done").to_numpy(zero_copy_only=False))
+            done = np.concatenate([np.flatnonzero(decided), alone])
             rows = np.concatenate([where, done])
             starts = part.column("at").to_numpy()[rows] + np.concatenate([begins - offsets[where], 0 * done])
             yield pa.RecordBatch.from_arrays([

@@ -32,8 +32,9 @@ def test_matches_brute_force(table, word_list, length):
                                  for _ in range(5))) for i in range(60)]
     docs += [(100, docs[0][1]), (101, docs[0][1]), (102, "ab" * 300), (103, "b" * length), (104, "b" * (length - 1))]
     docs += [(105, ""), (106, None), (107, "x"), (108, "b" * 3 * length)]
-    assert collected(remove_repeated_bytes(table(docs, "doc_id long, text string"), length=length)) \
-        == brute_force(docs, length)
+    for options in ({}, {"most": 3}):  # few strings are common here unless the bound is low
+        assert collected(remove_repeated_bytes(table(docs, "doc_id long, text string"), length=length, **options)) \
+            == brute_force(docs, length)
 
 
 def test_suffix_array_and_common_prefixes():
