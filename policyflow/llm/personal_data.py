@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,8 @@ _AT = re.compile(r"@|\bat\b", re.IGNORECASE)
 _QUAD = re.compile(r"[0-9]{1,3}([._,-])[0-9]{1,3}\1[0-9]{1,3}\1[0-9]{1,3}")
 _COLONS = re.compile(r"[0-9A-Fa-f:.]+")
 _EDGES = ".,;:!?\"'()[]<>"
-_MAX_TOKEN = 64
+# How many characters around a value are searched for its context.
+_REACH = 64
 
 
 def luhn(digits: str) -> bool:
@@ -108,8 +110,8 @@ def possible_kinds(value: str) -> list[str]:
 
 def _contexts(text: str, start: int, end: int) -> list[str]:
     """The word before a value, the two words before it, and the word after it."""
-    before = ["^", "^", *_WORD.findall(text[max(0, start - _MAX_TOKEN):start].lower())]
-    after = _WORD.search(text, end, end + _MAX_TOKEN)
+    before = ["^", "^", *_WORD.findall(text[max(0, start - _REACH):start].lower())]
+    after = _WORD.search(text, end, end + _REACH)
     return [f"{before[-1]} _", f"{before[-2]} {before[-1]} _", f"_ {after.group().lower() if after else '$'}"]
 
 
@@ -139,7 +141,7 @@ def _apart(found: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[t
 def scan(text: str) -> tuple[list[tuple], list[tuple]]:
     """Base spans (kind, start, end), and instances (kind or None, value, start, end, contexts, kinds).
 
-    An instance is a base span, or another token or spaced number that could be
+    `value` is a digest, so values of any length stay apart.  An instance is a base span, or another token or spaced number that could be
     an identifier of one of `kinds`.
     """
     if not _DIGIT.search(text) and "@" not in text:
@@ -147,17 +149,17 @@ def scan(text: str) -> tuple[list[tuple], list[tuple]]:
     spans = [(kind, a, b) for kind, find in _FINDERS.items() for a, b in find(text)]
     taken = sorted((a, b) for _, a, b in spans)
     numbers = [(a, b) for a, b in _apart([m.span() for m in _SPACED.finditer(text)], taken)
-               if b - a <= _MAX_TOKEN and possible_kinds(text[a:b])]
+               if possible_kinds(text[a:b])]
     tokens = [_trimmed(text, a, b) for a, b in _apart([m.span() for m in _TOKEN.finditer(text)],
                                                       sorted(taken + numbers))]
     found = []
-    for kind, a, b in [*spans, *((None, a, b) for a, b in numbers + tokens if 5 <= b - a <= _MAX_TOKEN)]:
-        value = text[a:b][:_MAX_TOKEN]
+    for kind, a, b in [*spans, *((None, a, b) for a, b in numbers + tokens if b - a >= 5)]:
+        value = text[a:b]
         kinds = possible_kinds(value)
         if kind and kind not in kinds:
             kinds.append(kind)
         if kinds:
-            found.append((kind, value, a, b, _contexts(text, a, b), kinds))
+            found.append((kind, blake2b(value.encode(), digest_size=16).hexdigest(), a, b, _contexts(text, a, b), kinds))
     return spans, found
 
 

@@ -63,6 +63,14 @@ def test_context_finds_other_ways_of_writing(table):
         == {100 + i: [("phone", 9, 9 + len(number))] for i, number in enumerate(new)}
 
 
+def test_context_finds_long_identifiers(table):
+    long = "ü" * 90 + "@localhost"
+    docs = [(i, f"write to {'x' * 70}{i}@example.com soon") for i in range(12)] + [(100, f"write to {long} soon")]
+    got = {r.doc_id: [tuple(s) for s in r.found]
+           for r in find_personal_data(table(docs, "doc_id long, text string")).collect()}
+    assert got == {i: [] for i in range(12)} | {100: [("email", 9, 9 + len(long))]}
+
+
 def test_odd_tables(table):
     schema = "seen string, doc_id long, text string, base int"
     assert find_personal_data(table([], schema)).count() == 0
