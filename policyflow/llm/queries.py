@@ -6,12 +6,16 @@ or the table it names.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policyflow.llm import (
-    bpe, decontamination, exact_dedup, line_dedup, personal_data, quality, similarity_join,
-    substring_dedup, suffix_dedup, warc,
+    bpe, decontamination, exact_dedup, line_dedup, personal_data, prefix_trie, quality, similarity_join,
+    substring_dedup, suffix_dedup, token_counts, warc, whitening,
 )
 from policyflow.llm.staging import read_table
 from policyflow.session import new_work_dir
@@ -90,3 +94,50 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that strings of 100 bytes repeated from earlier places take up, and what is left."""
     found = suffix_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, one row each.
+
+    `deviation` is null where it does not fit a long.
+    """
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return found.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained",
+        "identity_error")
+
+
+def token_sizes(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens."""
+    found = token_counts.count_tokens(read_table(spark, data_dir, "documents"), bpe.default_vocabulary())
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of the comma-joined ids of each key; its parts follow one another, so no list is held whole."""
+    key, digest = None, None
+    row = lambda: pa.RecordBatch.from_pylist(
+        [dict(zip(("depth", "k1", "k2"), key), ends_sha256=digest.hexdigest())])
+    for batch in batches:
+        for *own, ids in zip(*(batch.column(c).to_pylist() for c in ("depth", "k1", "k2", "ids"))):
+            if own != key:
+                if key is not None:
+                    yield row()
+                key, digest = own, hashlib.sha256(ids.encode())
+            else:
+                digest.update(f",{ids}".encode())
+    if key is not None:
+        yield row()
+
+
+def shared_prefixes(turns: DataFrame, members: DataFrame | None = None, block: int = 1024) -> DataFrame:
+    """Every distinct beginning of the conversations, with its subtree's totals and a digest of those ending there."""
+    trie = prefix_trie.build_trie(turns, members, block)
+    key = ["depth", "k1", "k2"]
+    ends = (trie.ends.select(*key, "part", F.array_join("conv_ids", ",").alias("ids"))
+            .repartition(*key).sortWithinPartitions(*key, "part")
+            .mapInArrow(_digests, "depth long, k1 long, k2 long, ends_sha256 string"))
+    return trie.nodes.join(ends, key, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
