@@ -11,11 +11,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from policyflow.operators.validate import feed_rejects
-from policyflow.specs import CONFLICT_COLUMNS, FEED_COLUMNS
+from policyflow.operators.validate import FAILURES, LINE, validate_feed
+from policyflow.specs import CLEAN_FEED_SCHEMA, CONFLICT_COLUMNS, FEED_COLUMNS, FEED_CSV_SCHEMA, FEED_SCHEMA
+
+REASONS = T.ArrayType(T.StructType([
+    T.StructField(c, T.StringType()) for c in ("column_name", "reason", "raw_value")]))
+# A line held back: as delivered, with all reasons.
+HELD_SCHEMA = T.StructType([*FEED_SCHEMA.fields, T.StructField("reasons", REASONS)])
 
 
 def conflicting_match_keys(clean: DataFrame) -> DataFrame:
@@ -50,17 +56,46 @@ def kept_rows(clean: DataFrame, conflicts: DataFrame | None = None) -> DataFrame
     return kept
 
 
-def held_back(feed: DataFrame, clean: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Lines a load leaves out, once for each reason: invalid columns, and match keys in conflict."""
-    columns = ("file_name", "policy_number", "column_name", "reason", "raw_value")
-    parts = [feed_rejects(feed).select(*columns)]
+def sort_out(feed: DataFrame, folder: str) -> DataFrame:
+    """The lines a load can use, typed.
+
+    The others are held back for invalid values or for match keys in conflict; they
+    stay under the new folder `folder`, whole and with all their reasons
+    (`held_lines`).  Every line is parsed once.
+    """
+    spark = feed.sparkSession
+    validated = validate_feed(feed)
+    validated.write.parquet(f"{folder}/validated")
+    marked = spark.read.schema(validated.schema).parquet(f"{folder}/validated")
+    clean = marked.filter(F.size(FAILURES) == 0)
+    conflicts = conflicting_match_keys(clean)
+    conflicts.write.parquet(f"{folder}/conflicts")
+    conflicts = spark.read.schema(conflicts.schema).parquet(f"{folder}/conflicts")
+
+    reasons = []
     for entity, (key, _) in CONFLICT_COLUMNS.items():
         keys = conflicts.filter(F.col("entity") == entity).select(
-            F.col("file_name").alias("_qf"), F.col("key_value").alias("_qk"))
-        parts.append(clean.join(keys, (clean["file_name"] == keys["_qf"]) & clean[key].eqNullSafe(keys["_qk"]))
-                     .select("file_name", F.col("policy_number").cast("string"), F.lit(key).alias("column_name"),
-                             F.lit("conflict").alias("reason"), F.col("_qk").alias("raw_value")))
-    return reduce(DataFrame.unionByName, parts)
+            F.col("file_name").alias("_qf"), F.col("key_value").alias("_qk"), F.lit(True).alias(f"_{entity}"))
+        marked = marked.join(keys, (marked["file_name"] == keys["_qf"]) & marked[key].eqNullSafe(keys["_qk"]),
+                             "left").drop("_qf", "_qk")
+        reasons.append(F.when(F.col(f"_{entity}"), F.struct(
+            F.lit(key).alias("column_name"), F.lit("conflict").alias("reason"),
+            F.col(LINE).getField(key).alias("raw_value"))))
+    found = F.when(F.size(FAILURES) > 0, F.col(FAILURES)).otherwise(F.array_compact(F.array(*reasons)))
+    lines = marked.select(*CLEAN_FEED_SCHEMA.names, LINE, found.alias("reasons")).withColumn(
+        "held", F.size("reasons") > 0)
+    lines.write.partitionBy("held").parquet(f"{folder}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{folder}/lines")
+    return lines.filter(~F.col("held")).select(*CLEAN_FEED_SCHEMA.names)
+
+
+def held_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that `sort_out` held back under `folder`."""
+    stored = T.StructType([T.StructField("received_at", T.TimestampType()), T.StructField("file_name", T.StringType()),
+                           T.StructField(LINE, FEED_CSV_SCHEMA), T.StructField("reasons", REASONS),
+                           T.StructField("held", T.BooleanType())])
+    return (spark.read.schema(stored).parquet(f"{folder}/lines").filter("held")
+            .select("file_name", "received_at", f"{LINE}.*", "reasons"))
 
 
 def duplicate_feed_rows(feed: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from policyflow.specs import (
 )
 
 FAILURES = "_failures"
-RAW_POLICY_NUMBER = "_raw_policy_number"
-# A nondeterministic column in the final projection keeps filters on the
-# failures from being pushed below it, where they would parse every value again.
+LINE = "_line"  # the 27 delivered values as they came
+# A nondeterministic column keeps a filter that reads it above the projection;
+# below it, the filter would parse every value again.
 BARRIER = "_task"
 
 
@@ -44,8 +44,8 @@ def validate_feed(feed: DataFrame) -> DataFrame:
 
     `_failures` holds one struct(column_name, reason, raw_value) per failing
     column: reason 'null' for a required column that is NULL after cleaning,
-    else 'type' for a non-NULL value that does not convert.  `_raw_policy_number`
-    keeps the delivered text of the policy number for the quarantine.
+    else 'type' for a non-NULL value that does not convert.  `_line` keeps the
+    delivered texts for the quarantine.
     """
     typed_cols, failures = [], []
     for name in FEED_COLUMNS:
@@ -71,21 +71,31 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     return feed.select(
         "file_name", "received_at", *typed_cols,
         F.array_compact(F.array(*failures)).alias(FAILURES),
-        F.col("policy_number").alias(RAW_POLICY_NUMBER),
+        F.struct(*FEED_COLUMNS).alias(LINE),
         F.spark_partition_id().alias(BARRIER),
     )
 
 
+def _with_failures(validated: DataFrame, wanted: bool) -> DataFrame:
+    failed = F.size(FAILURES) > 0
+    return validated.filter((F.col(BARRIER) >= 0) & (failed if wanted else ~failed))
+
+
+def valid_rows(validated: DataFrame) -> DataFrame:
+    """The rows of an already validated feed that pass."""
+    return _with_failures(validated, False).select(*CLEAN_FEED_SCHEMA.names)
+
+
 def clean_feed(feed: DataFrame) -> DataFrame:
     """Typed, cleaned feed rows that pass validation; repeated rows stay repeated."""
-    return validate_feed(feed).filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER, BARRIER)
+    return valid_rows(validate_feed(feed))
 
 
 def rejects_of(validated: DataFrame) -> DataFrame:
     """Quarantine rows of an already validated feed."""
     return (
-        validated.filter(F.size(FAILURES) > 0)
-        .select("file_name", "received_at", F.col(RAW_POLICY_NUMBER).alias("policy_number"),
+        _with_failures(validated, True)
+        .select("file_name", "received_at", F.col(LINE).getField("policy_number").alias("policy_number"),
                 F.explode(FAILURES).alias("f"))
         .select("file_name", "received_at", "policy_number",
                 F.col("f.column_name").alias("column_name"),

@@ -1,13 +1,13 @@
-"""Apply an ordered batch of feed deliveries to the six stored tables.
+"""What an ordered batch of feed deliveries changes in the six stored tables.
 
 Loading deliveries one after another is a fold: each delivery upserts insured
 people, agents and policies and inserts children for policies that have none,
 on top of the state the previous delivery left.  Because updates overwrite
-(type 1) and ids never change, that fold has a closed form which Spark can
-evaluate for any number of deliveries at once:
+and ids never change, that fold has a closed form which Spark can evaluate for
+any number of deliveries at once:
 
-* per match key, the versions the deliveries carry form a chain ordered by
-  arrival; a window `lag` over the chain says which delivery changed what;
+* per match key, the versions the deliveries carry form a chain in loading
+  order; a window `lag` over the chain says which delivery changed what;
 * a stored row is compared only with the first version of its key, after which
   it follows the chain;
 * the id a name or number resolves to never depends on time (stored rows keep
@@ -16,44 +16,41 @@ evaluate for any number of deliveries at once:
 * a child row is inserted by the first delivery that carries its policy, and
   only when the policy had no such child before the batch.
 
-Applying one delivery is the special case of a batch of one; applying a whole
-feed in one batch gives exactly the state and the per-delivery log of applying
-its deliveries one at a time, in a handful of shuffles instead of one job per
-delivery.  Every window is partitioned by a match key over at most one row per
-delivery, and every step that sees raw feed rows aggregates before it shuffles.
+The result is a change set: one whole row for each row that a delivery inserts
+or updates, tagged with the delivery's version number.  The state after any
+delivery follows from it, so one pass over many deliveries still gives each of
+them a version of its own.
+
+The cost follows the deliveries, not the store: stored tables are only cut down to
+the keys the deliveries name, with semi joins that Spark broadcasts while the
+keys are few, and are neither grouped nor shuffled nor rewritten.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from policyflow.functions.cleaning import utc_wall_clock
 from policyflow.functions.ids import stable_uuid
-from policyflow.operators.quarantine import conflicting_match_keys, held_back, kept_rows
-from policyflow.operators.validate import clean_feed
 from policyflow.specs import (
-    AGENTS, CHILDREN, INSURED, POLICIES, TABLE_SCHEMAS, TABLES, Child, Dimension,
+    AGENTS, CHILDREN, FOREIGN_KEYS, INSURED, POLICIES, REQUIRED_COLUMNS, TABLE_SCHEMAS, TABLES, Child, Dimension,
 )
 
-ORD = "_ord"          # struct(arrived, file_name): the order deliveries are applied in
+VERSION = "version"   # number of the version a delivery makes: the order deliveries are applied in
 RUN_TS = "run_ts"     # audit time of a delivery: its arrival as UTC wall clock
-ACTION = "_action"    # 'insert', 'update' or NULL on next-state rows
-
-EVENT_COLUMNS = ("table_name", "file_name", "key_value", "action", "changed_columns", "row_id")
-
 
-@dataclass
-class Applied:
-    """Result of applying a batch: next tables, their row events and the load log."""
-
-    tables: dict[str, DataFrame]
-    events: DataFrame      # one row per inserted or updated row per delivery
-    deliveries: DataFrame  # file_name, received_at, rows, kept_rows
-    log: DataFrame         # file_name, table_name, inserted, updated
+# A change set: what every change has, then one struct column per table, filled for its own rows.
+CHANGE_SCHEMA = T.StructType([
+    T.StructField(VERSION, T.LongType()), T.StructField("file_name", T.StringType()),
+    T.StructField("key_value", T.StringType()), T.StructField("action", T.StringType()),
+    T.StructField("changed_columns", T.ArrayType(T.StringType())),
+    *[T.StructField(t, TABLE_SCHEMAS[t]) for t in TABLES],
+    T.StructField("table_name", T.StringType()),
+])
 
 
 def deliveries_of(feed: DataFrame) -> DataFrame:
@@ -62,15 +59,13 @@ def deliveries_of(feed: DataFrame) -> DataFrame:
         F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("rows"))
 
 
-def _ordered(df: DataFrame, deliveries: DataFrame) -> DataFrame:
-    # One row per delivery file, so the lookup is as small as the delivery calendar.
-    arrivals = F.broadcast(deliveries.select("file_name", F.col("received_at").alias("_arrived")))
-    return (
-        df.drop("received_at").join(arrivals, "file_name")
-        .withColumn(ORD, F.struct(F.col("_arrived"), F.col("file_name")))
-        .withColumn(RUN_TS, utc_wall_clock(F.col("_arrived")))
-        .drop("_arrived")
-    )
+def in_order(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """`rows` with the version and run_ts of their delivery, from `numbers` (file_name, version, received_at).
+
+    `numbers` has one row per delivery file, so the broadcast is as small as the calendar.
+    """
+    own = numbers.select("file_name", VERSION, utc_wall_clock(F.col("received_at")).alias(RUN_TS))
+    return rows.drop("received_at").join(F.broadcast(own), "file_name")
 
 
 def min_id_by(table: DataFrame, key: str, alias: str) -> DataFrame:
@@ -78,228 +73,167 @@ def min_id_by(table: DataFrame, key: str, alias: str) -> DataFrame:
     return table.groupBy(key).agg(F.min("id").alias(alias))
 
 
-def _resolve(rows: DataFrame, ids: DataFrame, key: str, alias: str, entity: str,
-             row_key: str | None = None) -> DataFrame:
-    """Add `alias`: the stored id of the row's key, else the name-based id of a new key."""
-    row_key = row_key or key
-    lookup = ids.withColumnRenamed(key, "_rk")
-    joined = rows.join(lookup, rows[row_key].eqNullSafe(lookup["_rk"]), "left").drop("_rk")
-    return joined.withColumn(alias, F.coalesce(F.col(alias), stable_uuid(entity, F.col(row_key))))
+def _named(stored: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The stored rows whose key occurs in `rows`."""
+    keys = rows.select(F.col(key).alias("_named")).distinct()
+    return stored.join(keys, stored[key].eqNullSafe(keys["_named"]), "left_semi")
+
+
+def _resolve(rows: DataFrame, stored: DataFrame, key: str, alias: str, entity: str) -> DataFrame:
+    """Add `alias`: the smallest stored id of the row's key, else the name-based id of a new key."""
+    ids = min_id_by(_named(stored, key, rows), key, alias).withColumnRenamed(key, "_rk")
+    joined = rows.join(ids, rows[key].eqNullSafe(ids["_rk"]), "left").drop("_rk")
+    return joined.withColumn(alias, F.coalesce(F.col(alias), stable_uuid(entity, F.col(key))))
 
 
-def _ts(ord_col: Column) -> Column:
-    return utc_wall_clock(ord_col.getField("_arrived"))
+def _change_rows(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """`rows` in the shape of a change set; they have the table's columns and the common ones."""
+    own = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields])
+    tables = [(own if t == table else F.lit(None).cast(TABLE_SCHEMAS[t])).alias(t) for t in TABLES]
+    return rows.select(VERSION, "file_name", F.col(key).cast("string").alias("key_value"), "action",
+                       "changed_columns", *tables, F.lit(table).alias("table_name"))
 
 
-def apply_dimension(stored: DataFrame, versions: DataFrame, dim: Dimension,
-                    cache: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """Next state of an upserted table and its row events.
+def dimension_changes(stored: DataFrame, versions: DataFrame, dim: Dimension) -> DataFrame:
+    """Rows of an upserted table that deliveries insert or update, one per row and delivery.
 
-    `versions` has one row per (delivery, key): file_name, _ord, run_ts, the
-    key and the compared columns.  Returns the next table (declared columns
-    plus `_action` for rows the batch inserted or updated) and the events.
+    `versions` has one row per (delivery, key): version, file_name, run_ts, the
+    key and the compared columns.
     """
     k, cols = dim.key, dim.compared
-    schema = TABLE_SCHEMAS[dim.table]
-    w = Window.partitionBy(k).orderBy(ORD)
+    order = Window.partitionBy(k).orderBy(VERSION)
     chain = versions.select(
-        "file_name", ORD, RUN_TS, k, *cols,
-        F.row_number().over(w).alias("_pos"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols],
-    ).withColumn(
-        "_changed",
-        F.array_compact(F.array(*[
-            F.when((F.col("_pos") > 1) & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c))
-            for c in cols
-        ])),
-    )
-    if cache is not None:
-        chain = chain.persist()
-        cache.append(chain)
-    per_key = chain.groupBy(k).agg(
-        F.min_by(F.struct(*cols, "file_name", RUN_TS), F.col(ORD)).alias("_first"),
-        F.max_by(F.struct(*cols), F.col(ORD)).alias("_last"),
-        F.max(F.when(F.size("_changed") > 0, F.col(ORD))).alias("_last_change"),
-    )
-
-    s = stored.withColumn("_s", F.lit(True))
-    a = per_key.withColumnRenamed(k, "_ak").withColumn("_a", F.lit(True))
-    j = s.join(a, s[k].eqNullSafe(a["_ak"]), "full")
-
-    is_new = F.col("_s").isNull()
-    matched = F.col("_s") & F.col("_a").isNotNull()
-    first_diff = F.array_compact(F.array(*[
-        F.when(~F.col(c).eqNullSafe(F.col(f"_first.{c}")), F.lit(c)) for c in cols
-    ]))
-    j = j.withColumn("_first_diff", F.when(matched, first_diff))
-    last_change_ts = _ts(F.col("_last_change"))
-    first_updates = F.coalesce(F.size("_first_diff"), F.lit(0)) > 0
-
-    out = []
-    for f in schema.fields:
-        n = f.name
-        if n == "id":
-            e = F.when(is_new, stable_uuid(dim.entity, F.col("_ak"))).otherwise(F.col("id"))
-        elif n == k:
-            e = F.when(is_new, F.col("_ak")).otherwise(F.col(k))
-        elif n in cols:
-            e = F.when(F.col("_a").isNotNull(), F.col(f"_last.{n}")).otherwise(F.col(n))
-        elif n == "created_at":
-            e = F.when(is_new, F.col(f"_first.{RUN_TS}")).otherwise(F.col("created_at"))
-        elif n == "updated_at":
-            e = (F.when(is_new, F.coalesce(last_change_ts, F.col(f"_first.{RUN_TS}")))
-                 .when(matched, F.coalesce(
-                     last_change_ts,
-                     F.when(first_updates, F.col(f"_first.{RUN_TS}")),
-                     F.col("updated_at")))
-                 .otherwise(F.col("updated_at")))
-        else:
-            e = F.col(n)
-        out.append(e.cast(f.dataType).alias(n))
-    action = (F.when(is_new, F.lit("insert"))
-              .when(matched & (first_updates | F.col("_last_change").isNotNull()), F.lit("update")))
-    nxt = j.select(*out, action.alias(ACTION), F.col("_first_diff"), F.col(f"_first.file_name").alias("_first_file"))
-    if cache is not None:
-        nxt = nxt.persist()
-        cache.append(nxt)
-
-    # Row events: inserts, updates against the stored value at a key's first
-    # delivery, and updates along the chain, which touch every row of the key.
-    table = F.lit(dim.table)
-    key_text = F.col(k).cast("string")
-    inserts = nxt.filter(F.col(ACTION) == "insert").select(
-        table.alias("table_name"), F.col("_first_file").alias("file_name"), key_text.alias("key_value"),
-        F.lit("insert").alias("action"), F.array().cast("array<string>").alias("changed_columns"),
-        F.col("id").alias("row_id"))
-    first = nxt.filter(F.coalesce(F.size("_first_diff"), F.lit(0)) > 0).select(
-        table.alias("table_name"), F.col("_first_file").alias("file_name"), key_text.alias("key_value"),
-        F.lit("update").alias("action"), F.col("_first_diff").alias("changed_columns"),
-        F.col("id").alias("row_id"))
-    changes = chain.filter(F.size("_changed") > 0).select(
-        F.col(k).alias("_ck"), "file_name", "_changed")
-    rows_of_key = nxt.filter(F.col(ACTION).isNotNull()).select(k, "id")
-    along = changes.join(rows_of_key, changes["_ck"].eqNullSafe(rows_of_key[k])).select(
-        table.alias("table_name"), "file_name", F.col("_ck").cast("string").alias("key_value"),
-        F.lit("update").alias("action"), F.col("_changed").alias("changed_columns"),
-        F.col("id").alias("row_id"))
-    events = inserts.unionByName(first).unionByName(along)
-    return nxt.drop("_first_diff", "_first_file"), events
-
-
-def apply_child(stored: DataFrame, kept: DataFrame, policy_ids: DataFrame, child: Child) -> tuple[DataFrame, DataFrame]:
-    """Next state of an insert-only child table and its insert events.
-
-    Identical kept rows are counted first; policy ids are resolved on the
-    counted rows (`policy_ids`: smallest stored id per policy number) and the
-    rows are expanded again at the end, so repeats keep their multiplicity
-    without raw feed rows ever being shuffled for a join.
+        "*", F.row_number().over(order).alias("_at"), F.first(RUN_TS).over(order).alias("_first_ts"),
+        F.lag(F.struct(*cols)).over(order).alias("_previous"))
+    known = _named(stored, k, versions).select(
+        F.col(k).alias("_sk"), "id", "created_at", F.struct(*cols).alias("_stored"))
+    rows = chain.join(known, chain[k].eqNullSafe(known["_sk"]), "left")
+
+    before = F.when(F.col("_at") == 1, F.col("_stored")).otherwise(F.col("_previous"))
+    is_new = (F.col("_at") == 1) & F.col("id").isNull()
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col("_before").getField(c)), F.lit(c)) for c in cols]))
+    rows = (rows.withColumns({"_before": before, "_new": is_new})
+            .withColumn("changed_columns", F.when(~F.col("_new"), changed).otherwise(F.array().cast("array<string>")))
+            .filter("_new OR size(changed_columns) > 0")
+            .withColumns({"action": F.when(F.col("_new"), "insert").otherwise("update"),
+                          "id": F.coalesce("id", stable_uuid(dim.entity, F.col(k))),
+                          "created_at": F.coalesce("created_at", "_first_ts"), "updated_at": F.col(RUN_TS)}))
+    return _change_rows(rows, dim.table, k)
+
+
+def child_changes(stored: DataFrame, kept: DataFrame, policy_ids: DataFrame, child: Child) -> DataFrame:
+    """Rows that deliveries insert into an insert-only child table.
+
+    Identical lines are counted first and expanded again at the end, so repeats
+    keep their multiplicity without raw lines being shuffled for a join.
+    `policy_ids` has the id of each policy number in `kept`.
     """
     cols = child.payload
-    counted = kept.groupBy("policy_number", ORD, "file_name", RUN_TS, *cols).agg(
-        F.count(F.lit(1)).alias("_n"))
-    counted = _resolve(counted, policy_ids, "policy_number", "policy_id", POLICIES.entity)
-    first = Window.partitionBy("policy_id")
-    firsts = counted.withColumn("_first", F.min(ORD).over(first)).filter(F.col(ORD) == F.col("_first"))
-    has_rows = stored.select(F.col("policy_id").alias("_hp")).filter(F.col("_hp").isNotNull())
-    new = firsts.join(has_rows, firsts["policy_id"] == has_rows["_hp"], "left_anti")
-    new = new.select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy"))
-    new = new.withColumn(
-        "id", stable_uuid(child.table, F.col("file_name"), F.col("policy_id"), *[F.col(c) for c in cols],
-                          F.col("_copy")))
-    schema = TABLE_SCHEMAS[child.table]
-    new_rows = new.select(
-        *[(F.col(RUN_TS) if f.name in ("created_at", "updated_at") else F.col(f.name))
-          .cast(f.dataType).alias(f.name) for f in schema.fields],
-        F.lit("insert").alias(ACTION), F.col("file_name").alias("_file"))
-    nxt = stored.select(*schema.names, F.lit(None).cast("string").alias(ACTION),
-                        F.lit(None).cast("string").alias("_file")).unionByName(new_rows)
-    events = new_rows.select(
-        F.lit(child.table).alias("table_name"), F.col("_file").alias("file_name"),
-        F.col("policy_id").alias("key_value"), F.lit("insert").alias("action"),
-        F.array().cast("array<string>").alias("changed_columns"), F.col("id").alias("row_id"))
-    return nxt.drop("_file"), events
-
-
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as a Parquet table at the new folder `path` and read it back.
-
-    This cuts the lineage: later steps start from the written rows, which
-    survive the loss of executors, instead of recomputing them.
-    """
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+    counted = kept.groupBy("policy_number", VERSION, "file_name", RUN_TS, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    ids = policy_ids.withColumnRenamed("policy_number", "_pn")
+    counted = counted.join(ids, counted["policy_number"].eqNullSafe(ids["_pn"]))
+    first = F.min(VERSION).over(Window.partitionBy("policy_id"))
+    had = _named(stored, "policy_id", policy_ids).select("policy_id").distinct()
+    new = (counted.withColumn("_first", first).filter(F.col(VERSION) == F.col("_first"))
+           .join(had, "policy_id", "left_anti")
+           .select("*", F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")))
+    payload = [F.col(c) for c in cols]
+    new = new.withColumns({
+        "id": stable_uuid(child.table, F.col("file_name"), F.col("policy_id"), *payload, F.col("_copy")),
+        "created_at": F.col(RUN_TS), "updated_at": F.col(RUN_TS), "action": F.lit("insert"),
+        "changed_columns": F.array().cast("array<string>")})
+    return _change_rows(new, child.table, "policy_id")
+
+
+def change_set(stored: dict[str, DataFrame], kept: DataFrame, tables: tuple[str, ...] = TABLES) -> DataFrame:
+    """All changes that the lines in `kept` (with version and run_ts) make to `stored`, in version order."""
+    parts = []
+    for dim in (INSURED, AGENTS):
+        if dim.table in tables:
+            versions = kept.select("file_name", VERSION, RUN_TS, dim.key, *dim.compared).distinct()
+            parts.append(dimension_changes(stored[dim.table], versions, dim))
+    if "policies" in tables:
+        # Policies compare resolved ids: a name has the same id for every delivery.
+        versions = kept.select("file_name", VERSION, RUN_TS, "policy_number", "policy_start_date",
+                               "policy_end_date", "policy_type", "insured_name", "agent_email").distinct()
+        versions = _resolve(versions, stored["insured"], "insured_name", "insured_id", INSURED.entity)
+        versions = _resolve(versions, stored["agents"], "agent_email", "agent_id", AGENTS.entity)
+        parts.append(dimension_changes(stored["policies"], versions.drop("insured_name", "agent_email"), POLICIES))
+    children = [c for t, c in CHILDREN.items() if t in tables]
+    if children:
+        numbers = kept.select("policy_number").distinct()
+        policy_ids = _resolve(numbers, stored["policies"], "policy_number", "policy_id", POLICIES.entity)
+        parts += [child_changes(stored[c.table], kept, policy_ids, c) for c in children]
+    return reduce(DataFrame.union, parts)
+
+
+def rows_of(changes: DataFrame, table: str) -> DataFrame:
+    """The changed rows of one table, with their version."""
+    return changes.filter(F.col("table_name") == table).select(VERSION, f"{table}.*")
+
+
+def with_changes(stored: DataFrame, changed: DataFrame, table: str) -> DataFrame:
+    """A stored table after changes: `changed` has its columns and a version, the latest of a row counts."""
+    names = TABLE_SCHEMAS[table].names
+    if table in CHILDREN:
+        return stored.select(*names).unionByName(changed.select(*names))
+    latest = changed.groupBy("id").agg(F.max_by(F.struct(*names), VERSION).alias("_row")).select("_row.*")
+    return stored.select(*names).join(changed.select("id").distinct(), "id", "left_anti").select(*names).unionByName(latest)
+
+
+def load_log(numbers: DataFrame, kept: DataFrame, changes: DataFrame) -> DataFrame:
+    """Seven rows per delivery: inserted and updated rows per table, plus quarantined lines."""
+    counts = changes.groupBy("file_name", "table_name").agg(
+        F.count_if(F.col("action") == "insert").alias("inserted"),
+        F.count_if(F.col("action") == "update").alias("updated"))
+    held = (numbers.join(kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept")), "file_name", "left")
+            .select("file_name", F.lit("quarantine").alias("table_name"),
+                    (F.col("rows") - F.coalesce("kept", F.lit(0))).alias("inserted"), F.lit(0).alias("updated")))
+    grid = numbers.select("file_name", F.explode(F.array(*map(F.lit, (*TABLES, "quarantine")))).alias("table_name"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return grid.join(counts.unionByName(held), ["file_name", "table_name"], "left").select(
+        "file_name", "table_name", count("inserted"), count("updated"))
 
-def kept_delivery_rows(feed: DataFrame, deliveries: DataFrame, stage_dir: str) -> DataFrame:
-    """Validated, non-conflicting rows of the batch with their delivery order.
 
-    The clean rows feed the conflict aggregations and three anti joins, and
-    the kept rows feed every table of the load, so both are staged under
-    `stage_dir` instead of being recomputed by each user.
-    """
-    clean = stage(clean_feed(feed), f"{stage_dir}/_clean")
-    conflicts = stage(conflicting_match_keys(clean), f"{stage_dir}/_conflicts")
-    held_back(feed, clean, conflicts).write.parquet(f"{stage_dir}/_quarantine")
-    kept = kept_rows(clean, conflicts)
-    return stage(_ordered(kept, deliveries), f"{stage_dir}/_kept")
+def _references() -> Column:
+    """(parent table, id) of each reference that a change's row holds."""
+    return F.array_compact(F.array(*[
+        F.when(F.col(f"{child}.{column}").isNotNull(),
+               F.struct(F.lit(parent).alias("table_name"), F.col(f"{child}.{column}").alias("id")))
+        for child, column, parent in FOREIGN_KEYS]))
 
 
-def apply_deliveries(stored: dict[str, DataFrame], kept: DataFrame, deliveries: DataFrame,
-                     cache: list | None = None) -> Applied:
-    """Apply the kept rows of a batch of deliveries to `stored`, in arrival order.
+def audit(stored: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """Constraints that new and changed rows break: (version, table_name, check, violations).
 
-    `kept` comes from `kept_delivery_rows`; `deliveries` from `deliveries_of`
-    over the batch's raw feed rows.  With a `cache` list, intermediate results
-    used by several outputs are persisted and appended to it, for the caller
-    to unpersist once everything is written.
+    Checked are required columns, unique ids and references.  Of the stored tables
+    only the id columns are read, in one pass that keeps the ids the changes name.
     """
-    tables, events = {}, []
-
-    for dim in (INSURED, AGENTS):
-        versions = kept.select("file_name", ORD, RUN_TS, dim.key, *dim.compared).distinct()
-        tables[dim.table], ev = apply_dimension(stored[dim.table], versions, dim, cache)
-        events.append(ev)
-
-    # Policies compare resolved ids; a name resolves to its smallest stored id,
-    # or to the id its insert gets, which is the same for every delivery.
-    pv = kept.select("file_name", ORD, RUN_TS, "policy_number", "policy_start_date",
-                     "policy_end_date", "policy_type", "insured_name", "agent_email").distinct()
-    pv = _resolve(pv, min_id_by(stored["insured"], "insured_name", "insured_id"),
-                  "insured_name", "insured_id", INSURED.entity)
-    pv = _resolve(pv, min_id_by(stored["agents"], "agent_email", "agent_id"),
-                  "agent_email", "agent_id", AGENTS.entity)
-    tables["policies"], ev = apply_dimension(stored["policies"], pv.drop("insured_name", "agent_email"),
-                                             POLICIES, cache)
-    events.append(ev)
-
-    policy_ids = min_id_by(stored["policies"], "policy_number", "policy_id")
-    for child in CHILDREN.values():
-        tables[child.table], ev = apply_child(stored[child.table], kept, policy_ids, child)
-        events.append(ev)
-
-    events_df = reduce(DataFrame.unionByName, events)
-    return Applied(tables=tables, events=events_df, deliveries=deliveries,
-                   log=load_log(deliveries, kept, events_df))
-
-
-def load_log(deliveries: DataFrame, kept: DataFrame, events: DataFrame) -> DataFrame:
-    """Seven rows per delivery: inserted and updated rows per table, plus quarantined lines."""
-    counts = events.groupBy("file_name", "table_name").agg(
-        F.count_if(F.col("action") == "insert").alias("inserted"),
-        F.count_if(F.col("action") == "update").alias("updated"))
-    kept_n = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("_kept"))
-    quarantine = deliveries.join(kept_n, "file_name", "left").select(
-        "file_name", F.lit("quarantine").alias("table_name"),
-        (F.col("rows") - F.coalesce(F.col("_kept"), F.lit(0))).alias("inserted"),
-        F.lit(0).cast("bigint").alias("updated"))
-    grid = deliveries.select("file_name", F.explode(F.array(*[F.lit(t) for t in TABLES])).alias("table_name"))
-    per_table = grid.join(counts, ["file_name", "table_name"], "left").select(
-        "file_name", "table_name",
-        F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
-        F.coalesce(F.col("updated"), F.lit(0)).cast("bigint").alias("updated"))
-    return per_table.unionByName(quarantine)
-
-
-def strip_actions(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The next tables with only their declared columns."""
-    return {t: df.select(*TABLE_SCHEMAS[t].names) for t, df in tables.items()}
+    row_id = F.coalesce(*[F.col(f"{t}.id") for t in TABLES])
+    missing = reduce(lambda a, b: a | b, [
+        (F.col("table_name") == t) & reduce(lambda a, b: a | b, [F.col(f"{t}.{c}").isNull() for c in REQUIRED_COLUMNS[t]])
+        for t in TABLES])
+    nulls = (changes.filter(missing).groupBy(VERSION, "table_name").agg(F.count(F.lit(1)).alias("violations"))
+             .withColumn("check", F.lit("not_null")))
+    ids = changes.select(VERSION, "table_name", row_id.alias("id"), "action")
+    repeated = (ids.groupBy(VERSION, "table_name", "id").agg(F.count(F.lit(1)).alias("violations"))
+                .filter("violations > 1").drop("id").withColumn("check", F.lit("unique_id")))
+
+    inserted = ids.filter("action = 'insert'").select(VERSION, "table_name", "id")
+    wanted = changes.select(VERSION, F.col("table_name").alias("child"), F.explode(_references()).alias("ref")).select(
+        VERSION, "child", "ref.table_name", "ref.id")
+    named = inserted.select("table_name", "id").unionByName(wanted.select("table_name", "id")).distinct()
+    every = reduce(DataFrame.unionByName, [stored[t].select(F.lit(t).alias("table_name"), "id") for t in TABLES])
+    present = every.join(named, ["table_name", "id"], "left_semi").select("table_name", "id", F.lit(True).alias("stored"))
+    taken = (inserted.join(present, ["table_name", "id"]).groupBy(VERSION, "table_name")
+             .agg(F.count(F.lit(1)).alias("violations")).withColumn("check", F.lit("unique_id")))
+    parents = present.drop("stored").withColumn("since", F.lit(0).cast("bigint")).unionByName(
+        inserted.select("table_name", "id", F.col(VERSION).alias("since"))).groupBy("table_name", "id").agg(
+        F.min("since").alias("since"))
+    orphans = (wanted.join(parents, ["table_name", "id"], "left")
+               .filter(F.col("since").isNull() | (F.col("since") > F.col(VERSION)))
+               .groupBy(VERSION, F.col("child").alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
+               .withColumn("check", F.lit("foreign_key")))
+    return reduce(DataFrame.unionByName, [nulls, repeated, taken, orphans]).select(
+        VERSION, "table_name", "check", "violations")

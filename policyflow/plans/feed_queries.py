@@ -18,7 +18,7 @@ from policyflow.functions.cleaning import (
 )
 from policyflow.functions.ids import stable_uuid
 from policyflow.operators import quarantine
-from policyflow.operators.validate import BARRIER, FAILURES, clean_feed as _clean, rejects_of, validate_feed
+from policyflow.operators.validate import FAILURES, clean_feed as _clean, rejects_of, valid_rows, validate_feed
 from policyflow.plans.apply import min_id_by
 from policyflow.plans.loads import first_delivery
 from policyflow.session import new_work_dir
@@ -89,12 +89,11 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_delivery(feed: DataFrame) -> DataFrame:
     """Per delivery: lines, valid lines, rejects, exact repeats, conflicting keys, distinct policies."""
     validated = validate_feed(feed)
-    valid = validated.filter(F.size(FAILURES) == 0)
     lines = validated.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.size(FAILURES) == 0).alias("valid_rows"))
     repeats = (feed.groupBy("file_name", "received_at", *FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
                .groupBy("file_name").agg(F.sum(F.col("n") - 1).alias("repeat_rows")))
-    clean = valid.drop(FAILURES, BARRIER)
+    clean = valid_rows(validated)
     conflicts = quarantine.conflicting_match_keys(clean).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("conflicting_keys"))
     policies = (clean.select("file_name", "policy_number").distinct().groupBy("file_name")

@@ -1,45 +1,44 @@
 """Loading deliveries into the stored tables.
 
-`apply_batch` is the lazy core: the next state of all six tables after a batch
-of deliveries.  `load_batch` runs it as a job: it stages the delivery's kept
-rows, writes the next tables into a new version folder, audits the rows the
-batch inserted or changed (required columns, unique ids, references), and
-publishes the version only when the audit is clean.  The per-table jobs
-(`load_insured` ...) return one next table without writing anything.
+`plan_load` works out what a batch of deliveries changes.  `load_batch` runs it as
+a job: it writes the lines held back and the change set to a new folder, audits
+the new and changed rows (required columns, unique ids, references) before any
+stored table is touched, and then publishes a version for each delivery.  The
+per-table jobs (`load_insured` ...) return one next table without publishing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.operators.quarantine import conflicting_match_keys, kept_rows
+from policyflow.operators.quarantine import conflicting_match_keys, kept_rows, sort_out
 from policyflow.operators.validate import clean_feed
-from policyflow.plans.apply import (
-    ACTION, Applied, apply_deliveries, deliveries_of, kept_delivery_rows, load_log, strip_actions,
-)
+from policyflow.plans import apply
+from policyflow.plans.apply import CHANGE_SCHEMA, VERSION, rows_of, with_changes
 from policyflow.session import new_work_dir
 from policyflow.sources.store import StateStore
-from policyflow.sources.tables import read_feed, read_tables, table_path
-from policyflow.specs import CHILD_TABLES, FOREIGN_KEYS, INSURED, REQUIRED_COLUMNS, TABLE_SCHEMAS, TABLES
+from policyflow.sources.tables import read_feed, read_tables
+from policyflow.specs import INSURED
 
 LOG_COLUMNS = ("table_name", "inserted", "updated")
 
 
 class LoadRejected(RuntimeError):
-    """The audit of a staged load found violations; nothing was published."""
+    """The audit of a load found violations; the delivery was not published."""
 
 
 @dataclass(frozen=True)
 class Delivery:
+    """One delivery file; `arrival` is `received_at` in microseconds since 1970."""
+
     file_name: str
     received_at: object
     rows: int
+    arrival: int
 
 
 def delivery_order(feed: DataFrame) -> list[Delivery]:
@@ -48,17 +47,17 @@ def delivery_order(feed: DataFrame) -> list[Delivery]:
     One small row per delivery file reaches the driver; the rows stay on the
     executors.
     """
-    rows = deliveries_of(feed).orderBy("received_at", "file_name").collect()
-    return [Delivery(r.file_name, r.received_at, r.rows) for r in rows]
+    rows = apply.deliveries_of(feed).withColumn("arrival", F.unix_micros("received_at")).collect()
+    return sorted((Delivery(r.file_name, r.received_at, r.rows, r.arrival) for r in rows),
+                  key=lambda d: (d.arrival, d.file_name))
 
 
 def first_delivery(feed: DataFrame) -> Delivery:
     """The earliest delivery (by arrival, then file name)."""
-    row = (deliveries_of(feed).orderBy("received_at", "file_name").limit(1).collect())
-    if not row:
+    order = delivery_order(feed)
+    if not order:
         raise ValueError("the feed holds no delivery")
-    r = row[0]
-    return Delivery(r.file_name, r.received_at, r.rows)
+    return order[0]
 
 
 def delivery_rows(feed: DataFrame, file_name: str, run_ts=None) -> DataFrame:
@@ -69,128 +68,68 @@ def delivery_rows(feed: DataFrame, file_name: str, run_ts=None) -> DataFrame:
     return rows
 
 
-def apply_batch(stored: dict[str, DataFrame], batch: DataFrame, stage_dir: str | None = None) -> Applied:
-    """Next state of the six tables after the deliveries in `batch`.
+@dataclass
+class Plan:
+    """What a batch of deliveries changes in `stored`: the changed rows, and how many there are."""
 
-    The batch's kept rows are staged under `stage_dir` (a fresh folder under
-    the shared work folder by default); everything after that is lazy.
-    """
-    stage_dir = stage_dir or new_work_dir(batch.sparkSession, "stage")
-    deliveries = deliveries_of(batch)
-    return apply_deliveries(stored, kept_delivery_rows(batch, deliveries, stage_dir), deliveries)
+    stored: dict[str, DataFrame]
+    changes: DataFrame   # see plans.apply
+    log: DataFrame       # file_name, table_name, inserted, updated
+    deliveries: list[Delivery]
 
+    def next_table(self, name: str) -> DataFrame:
+        """One table as all deliveries leave it."""
+        return with_changes(self.stored[name], rows_of(self.changes, name), name)
 
-def audit(tables: dict[str, DataFrame], events: DataFrame,
-          changed: set[str] | None = None) -> DataFrame:
-    """Violations among the rows a load inserts or changes: (table_name, check, violations).
 
-    With `changed`, tables outside it (which the load did not touch) are
-    skipped.
+def plan_load(stored: dict[str, DataFrame], batch: DataFrame, folder: str | None = None,
+              deliveries: list[Delivery] | None = None, after: int = 0) -> Plan:
+    """What the deliveries in `batch` change in `stored`, applied in the order of `deliveries`.
 
-    Only touched rows are examined.  Each check joins the (delivery-sized)
-    touched ids or references with one column of a stored table, so adaptive
-    execution can broadcast the touched side and no stored table is shuffled.
+    By default that is their order of arrival.  They get the version numbers from
+    `after` + 1 on.  Lines and changes are written under `folder`, a fresh one in the
+    shared work folder by default, so everything that follows starts from files.
     """
-    parts = []
-    checked = [t for t in TABLES if changed is None or t in changed]
-    for t in checked:
-        touched = events.filter(F.col("table_name") == t).select(F.col("row_id").alias("_rid")).distinct()
-        rows = tables[t].join(touched, tables[t]["id"] == touched["_rid"], "left_semi")
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[t]])
-        parts.append(rows.select(F.lit(t).alias("table_name"), F.lit("not_null").alias("check"),
-                                 F.count_if(any_null).alias("violations")))
-        # A touched id found on more than one row of the next table.
-        hits = tables[t].select("id").join(touched, F.col("id") == touched["_rid"])
-        dup = hits.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-        parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("unique_id").alias("check"),
-                                F.col("n")).groupBy("table_name", "check").agg(
-            F.sum("n").alias("violations")))
-    for child, column, parent in FOREIGN_KEYS:
-        if child not in checked:
-            continue
-        touched = events.filter(F.col("table_name") == child).select(F.col("row_id").alias("_rid")).distinct()
-        refs = (tables[child].join(touched, tables[child]["id"] == touched["_rid"], "left_semi")
-                .filter(F.col(column).isNotNull()).select(F.col(column).alias("_ref")))
-        wanted = refs.distinct()
-        found = tables[parent].select(F.col("id").alias("_pid")).join(
-            wanted, F.col("_pid") == wanted["_ref"], "left_semi")
-        orphans = refs.join(found, refs["_ref"] == found["_pid"], "left_anti")
-        parts.append(orphans.select(F.lit(child).alias("table_name"),
-                                    F.lit(f"foreign_key:{column}").alias("check"),
-                                    F.count(F.lit(1)).alias("violations")))
-    if not parts:
-        return events.sparkSession.createDataFrame([], "table_name string, check string, violations bigint")
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "check", F.col("violations").cast("bigint"))
+    spark = batch.sparkSession
+    folder = folder or new_work_dir(spark, "load")
+    deliveries = delivery_order(batch) if deliveries is None else deliveries
+    numbers = spark.createDataFrame(
+        [(d.file_name, v, d.arrival, d.rows) for v, d in enumerate(deliveries, after + 1)],
+        f"file_name string, {VERSION} long, arrival long, rows long").withColumn(
+        "received_at", F.timestamp_micros("arrival"))
+    kept = apply.in_order(sort_out(batch, folder), numbers)
+    apply.change_set(stored, kept).write.parquet(f"{folder}/changes")
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/changes")
+    return Plan(stored, changes, apply.load_log(numbers, kept, changes), deliveries)
 
 
 def load_batch(spark: SparkSession, store: StateStore, batch: DataFrame,
-               files: list[str] | None = None,
-               on_table_written: Callable[[str], None] | None = None) -> DataFrame:
-    """Apply `batch` to the store's current state and publish the result.
-
-    Stages kept rows, next tables, row events and the log in a new version
-    folder, audits them, then commits.  Tables the load leaves unchanged are
-    not rewritten.  `on_table_written` is called with each table name once
-    that table is staged (progress reporting).  Returns the published log
-    (file_name, table_name, inserted, updated).  Raises LoadRejected, leaving
-    the current state as it was, when the audit finds violations.
+               deliveries: list[Delivery] | None = None,
+               on_written: Callable[[str], None] | None = None) -> DataFrame:
+    """Apply the deliveries in `batch` to the store and publish one version for each.
+
+    Returns their log (file_name, table_name, inserted, updated).  If the audit finds
+    violations, the deliveries before the first bad one are published, that one and
+    those after it are not, and LoadRejected is raised.  `on_written` is called with
+    the load's folder after its changes are written and before anything is published.
     """
-    start = store.head_number()
-    folder = store.new_version_folder()
-    deliveries = deliveries_of(batch)
-    kept = kept_delivery_rows(batch, deliveries, folder)
-    cached: list[DataFrame] = []
-    current = store.table_paths()
-    try:
-        applied = apply_deliveries(store.tables(), kept, deliveries, cached)
-
-        # Row events first: they say which tables this load changes at all.
-        applied.events.write.parquet(f"{folder}/_events")
-        events = spark.read.parquet(f"{folder}/_events")
-        changed = {r.table_name for r in events.select("table_name").distinct().collect()}
-
-        # A table the load does not change keeps its current folders.  A changed
-        # upserted table is written whole; a changed insert-only child table gets
-        # one new segment holding just this load's rows.  The writes are
-        # independent jobs, submitted together so Spark runs them side by side.
-        paths: dict[str, list[str]] = {}
-        writes = []
-        for name, df in applied.tables.items():
-            target = table_path(folder, name)
-            if name not in changed:
-                paths[name] = current[name]
-                continue
-            if name in CHILD_TABLES:
-                df = df.filter(F.col(ACTION) == "insert")
-                paths[name] = current[name] + [target]
-            else:
-                paths[name] = [target]
-            writes.append((name, df.select(*TABLE_SCHEMAS[name].names), target))
-
-        def write(item):
-            name, df, target = item
-            df.write.parquet(target)
-            if on_table_written is not None:
-                on_table_written(name)
-
-        if writes:
-            with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-                for done in [pool.submit(write, w) for w in writes]:
-                    done.result()
-    finally:
-        for df in cached:
-            df.unpersist()
-    written = {t: store.read_paths(t, paths[t]) for t in TABLES}
-    violations = [r for r in audit(written, events, changed).collect() if r.violations]
+    start, folder = store.head_number(), store.new_load_folder()
+    stored = store.tables()
+    plan = plan_load(stored, batch, folder, deliveries, after=start)
+    if on_written is not None:
+        on_written(folder)
+    violations = sorted(apply.audit(stored, plan.changes).collect())
+    good = violations[0][VERSION] - start - 1 if violations else len(plan.deliveries)
+
+    logs: dict[str, list] = {d.file_name: [] for d in plan.deliveries}
+    for r in plan.log.collect():  # seven rows a delivery
+        logs[r.file_name].append({c: r[c] for c in LOG_COLUMNS})
+    store.publish(folder, [{"file_name": d.file_name, "received_at": d.arrival, "log": logs[d.file_name]}
+                           for d in plan.deliveries[:good]], last=start + len(plan.deliveries), after=start)
     if violations:
-        raise LoadRejected("; ".join(f"{r.table_name} {r.check}: {r.violations}" for r in violations))
-
-    load_log(deliveries, kept, events).write.parquet(f"{folder}/_log")
-    if files is None:
-        files = [r.file_name for r in deliveries.select("file_name").collect()]
-    store.publish(folder, files, paths, after=start)
-    return spark.read.parquet(f"{folder}/_log")
+        raise LoadRejected(f"{plan.deliveries[good].file_name}: " + "; ".join(
+            f"{r.table_name} {r.check}: {r.violations}" for r in violations if r[VERSION] == start + good + 1))
+    return store.log().filter(F.col(VERSION) > start).select("file_name", *LOG_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -208,7 +147,7 @@ def _one_delivery(spark: SparkSession, data_dir: str, file_name: str | None, run
 
 def _next_table(spark, data_dir, table, file_name, run_ts) -> DataFrame:
     batch = _one_delivery(spark, data_dir, file_name, run_ts)
-    return strip_actions(apply_batch(read_tables(spark, data_dir), batch).tables)[table]
+    return plan_load(read_tables(spark, data_dir), batch).next_table(table)
 
 
 def load_insured(spark: SparkSession, data_dir: str, file_name: str | None = None, run_ts=None) -> DataFrame:
@@ -269,8 +208,7 @@ def first_load(spark: SparkSession, data_dir: str, file_name: str | None = None,
 def change_set(spark: SparkSession, data_dir: str, file_name: str | None = None, run_ts=None) -> DataFrame:
     """Every insert and update one delivery causes in insured, agents and policies."""
     batch = _one_delivery(spark, data_dir, file_name, run_ts)
-    events = apply_batch(read_tables(spark, data_dir), batch).events
-    return events.filter(F.col("table_name").isin("insured", "agents", "policies")).select(
+    return plan_load(read_tables(spark, data_dir), batch).changes.filter(F.col("table_name").isin("insured", "agents", "policies")).select(
         "table_name", "key_value", "action", F.size("changed_columns").cast("int").alias("changed_count"))
 
 
@@ -289,11 +227,3 @@ def changed_columns(spark: SparkSession, data_dir: str, file_name: str | None =
     """Which compared columns a delivery changes for each stored insured person it names."""
     batch = _one_delivery(spark, data_dir, file_name, None)
     return insured_changes(read_tables(spark, data_dir)["insured"], clean_feed(batch))
-
-
-__all__ = [
-    "ACTION", "LoadRejected", "apply_batch", "audit", "change_set", "changed_columns",
-    "daily_load", "delivery_order", "first_delivery", "first_load", "insured_changes",
-    "load_agents", "load_batch", "load_claims", "load_insured", "load_payments",
-    "load_policy", "load_premium",
-]

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policyflow.operators.validate import BARRIER, FAILURES, RAW_POLICY_NUMBER, rejects_of, validate_feed
+from policyflow.operators.validate import rejects_of, valid_rows, validate_feed
 from policyflow.plans.feed_queries import quality_by_delivery
 from policyflow.plans.loads import load_batch
 from policyflow.plans.replay import store_log
@@ -35,7 +35,11 @@ def feed_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
               .option("enforceSchema", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing).select(
+    return _with_delivery(reader.csv(landing))
+
+
+def _with_delivery(lines: DataFrame) -> DataFrame:
+    return lines.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         *FEED_COLUMNS,
@@ -49,25 +53,30 @@ def _run(query) -> None:
 
 
 def incremental_feed_load(spark: SparkSession, landing: str, store: StateStore, checkpoint: str,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Apply each newly arrived feed file to the store, once, in arrival order.
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Apply each newly arrived feed file to the store, once, in arrival order, ties by file name.
 
-    Runs until the files present now are processed (`availableNow`); calling
-    it again later picks up only new files.  Returns the store's load log.
+    Every file gets its own version of the tables.  Runs until the files present now
+    are processed (`availableNow`); calling it again later picks up only new files.
+    Returns the store's load log.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = store.applied_files()
-        if done:
-            batch = batch.filter(~F.col("file_name").isin(done))
-        files = [r.file_name for r in batch.groupBy("file_name").agg(F.max("received_at").alias("t"))
-                 .orderBy("t", "file_name").collect()]
-        if files:
-            load_batch(batch.sparkSession, store, batch, files=files)
+        newest = batch.agg(F.max("received_at").alias("t")).first().t
+        if newest is None:
+            return
+        # The source may cut between files that arrived at the same moment; the
+        # others of that moment come along, so that their names decide the order.
+        equal = spark.read.schema(FEED_CSV_SCHEMA).options(**READ_OPTIONS).option("enforceSchema", "false").csv(landing)
+        equal = _with_delivery(equal).filter(F.col("received_at") == F.lit(newest))
+        batch = batch.filter(F.col("received_at") < F.lit(newest)).unionByName(equal)
+        batch = batch.join(F.broadcast(store.applied_files()), "file_name", "left_anti")
+        if not batch.isEmpty():
+            load_batch(spark, store, batch)
 
     stream = feed_file_stream(spark, landing, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    return store_log(spark, store)
+    return store_log(store)
 
 
 def validate_feed_stream(spark: SparkSession, landing: str, quarantine: str, staging: str,
@@ -80,7 +89,7 @@ def validate_feed_stream(spark: SparkSession, landing: str, quarantine: str, sta
     stream = feed_file_stream(spark, landing, max_files_per_trigger)
     validated = validate_feed(stream)
     rejects = rejects_of(validated)
-    valid = validated.filter(F.size(FAILURES) == 0).drop(FAILURES, RAW_POLICY_NUMBER, BARRIER)
+    valid = valid_rows(validated)
     queries = [
         rejects.writeStream.format("parquet").option("path", quarantine)
         .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True).start(),

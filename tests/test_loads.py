@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from policyflow.operators.validate import clean_feed
-from policyflow.plans.apply import strip_actions
-from policyflow.plans.loads import apply_batch, delivery_order, load_batch, LoadRejected
-from policyflow.plans.replay import replay, store_events
+from policyflow.plans.loads import delivery_order, load_batch, LoadRejected, plan_load
+from policyflow.plans.replay import replay
 from policyflow.sources.store import StateStore
 from policyflow.specs import FEED_COLUMNS, FEED_SCHEMA, TABLE_SCHEMAS, TABLES
 
@@ -143,15 +142,15 @@ def _same_tables(spark_tables, brute_tables):
         assert len(ids) == len(set(ids)), t
 
 
-def _spark_tables(tables):
-    return {t: _as_dicts(df) for t, df in strip_actions(tables).items()}
+def _spark_tables(plan):
+    return {t: _as_dicts(plan.next_table(t)) for t in TABLES}
 
 
 def test_one_batch_equals_deliveries_one_at_a_time(spark, case, tmp_dir):
     feed, stored = case
     want_tables, want_logs = _brute(spark, feed)
-    applied = apply_batch(stored, feed, f"{tmp_dir}/stage")
-    _same_tables(_spark_tables(applied.tables), want_tables)
+    applied = plan_load(stored, feed, f"{tmp_dir}/stage")
+    _same_tables(_spark_tables(applied), want_tables)
     got_logs = {}
     for r in applied.log.collect():
         got_logs.setdefault(r.file_name, {})[r.table_name] = (r.inserted, r.updated)
@@ -166,15 +165,19 @@ def test_replay_per_delivery_equals_single_batch(spark, case, tmp_dir):
     one = StateStore(spark, f"{tmp_dir}/one", base=base)
     many = StateStore(spark, f"{tmp_dir}/many", base=base)
     log_one = sorted(replay(spark, one, feed).collect())
-    log_many = sorted(replay(spark, many, feed, deliveries_per_commit=1).collect())
+    log_many = sorted(replay(spark, many, feed, deliveries_per_pass=1).collect())
     assert log_one == log_many
-    assert len(many.commits()) == 3
+    assert one.head_number() == many.head_number() == 3
+    for version in (1, 2):
+        for t in TABLES:
+            a, b = (sorted(map(str, s.tables(version)[t].collect())) for s in (one, many))
+            assert a == b, (version, t)
     for t in TABLES:
         a = sorted(map(tuple, one.tables()[t].collect()))
         b = sorted(map(tuple, many.tables()[t].collect()))
         assert a == b, t
-    ev_one = sorted(map(str, store_events(spark, one).collect()))
-    ev_many = sorted(map(str, store_events(spark, many).collect()))
+    ev_one = sorted(map(str, one.changes().collect()))
+    ev_many = sorted(map(str, many.changes().collect()))
     assert ev_one == ev_many
 
 
@@ -191,8 +194,8 @@ def test_identical_rerun_changes_nothing(spark, case, tmp_dir):
 
 def test_new_ids_are_uuids_and_reproducible(spark, case, tmp_dir):
     feed, stored = case
-    a = _spark_tables(apply_batch(stored, feed, f"{tmp_dir}/a").tables)
-    b = _spark_tables(apply_batch(stored, feed.repartition(5), f"{tmp_dir}/b").tables)
+    a = _spark_tables(plan_load(stored, feed, f"{tmp_dir}/a"))
+    b = _spark_tables(plan_load(stored, feed.repartition(5), f"{tmp_dir}/b"))
     for t in TABLES:
         assert sorted(r["id"] for r in a[t]) == sorted(r["id"] for r in b[t])
         for r in a[t]:
@@ -213,4 +216,52 @@ def test_audit_refuses_and_publishes_nothing(spark, case, tmp_dir):
     d = feed.filter(F.col("file_name") == D1[0]).withColumn("policy_type", F.lit("Home"))
     with pytest.raises(LoadRejected):
         load_batch(spark, store, d)
-    assert store.commits() == []
+    assert store.head_number() == 0
+
+
+def test_a_replay_stopped_while_publishing_goes_on(spark, case, tmp_dir):
+    feed, stored = case
+    whole, broken = StateStore(spark, f"{tmp_dir}/whole"), StateStore(spark, f"{tmp_dir}/broken")
+    want = sorted(replay(spark, whole, feed).collect())
+    publish = broken._commit
+
+    def commit(record):
+        if record["version"] == 2:
+            raise RuntimeError("stopped for the test")
+        publish(record)
+
+    broken._commit = commit
+    with pytest.raises(RuntimeError, match="stopped"):
+        replay(spark, broken, feed)
+    assert broken.head_number() == 1
+    first = sorted(map(tuple, broken.tables()["policies"].collect()))
+    assert first == sorted(map(tuple, whole.tables(1)["policies"].collect()))
+    broken._commit = publish
+    assert sorted(replay(spark, broken, feed).collect()) == want
+    for t in TABLES:
+        assert sorted(map(str, broken.tables()[t].collect())) == sorted(map(str, whole.tables()[t].collect()))
+    assert sorted(map(str, broken.quarantine().collect())) == sorted(map(str, whole.quarantine().collect()))
+    broken.compact()
+    for t in TABLES:
+        assert sorted(map(str, broken.tables()[t].collect())) == sorted(map(str, whole.tables()[t].collect()))
+    assert broken.changes().count() == whole.changes().count()
+
+
+def test_held_back_lines_are_kept_whole(spark, case, tmp_dir):
+    feed, stored = case
+    store = StateStore(spark, tmp_dir)
+    load_batch(spark, store, feed.filter(F.col("file_name") == D1[0]))
+    held = {r.policy_number: r for r in store.quarantine().collect()}
+    assert set(held) == {"500", "00500", "PN-9"}
+    assert held["PN-9"].insured_name == "Ann Lee" and held["PN-9"].premium_amount == "100.00"
+    assert [tuple(x) for x in held["PN-9"].reasons] == [("policy_number", "type", "PN-9")]
+    assert [tuple(x) for x in held["00500"].reasons] == [("policy_number", "conflict", "00500")]
+
+
+def test_a_load_writes_only_the_rows_it_changes(spark, case, sf_dir, tmp_dir):
+    from policyflow.sources.tables import read_tables
+    plan = plan_load(read_tables(spark, sf_dir), case[0], tmp_dir)
+    # One row for each changed row, none for those the deliveries do not name.
+    assert plan.changes.groupBy("version", "table_name", F.coalesce(*[f"{t}.id" for t in TABLES])).count().filter(
+        "count > 1").isEmpty()
+    assert plan.changes.count() < 40

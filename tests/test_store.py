@@ -5,18 +5,16 @@ from pyspark.sql import functions as F
 
 from policyflow.functions import cleaning
 from policyflow.plans import replay
-from policyflow.sources.csv import read_feed_csv
 from policyflow.sources.store import StateStore
-from policyflow.specs import FEED_COLUMNS
 
 
 def test_a_load_from_an_older_version_is_refused(spark, tmp_dir):
     store = StateStore(spark, tmp_dir)
     start = store.head_number()
-    store.publish(f"{tmp_dir}/a", ["one.csv"], after=start)
+    store.publish(f"{tmp_dir}/a", [{"file_name": "one.csv"}], last=1, after=start)
     with pytest.raises(RuntimeError):
-        store.publish(f"{tmp_dir}/b", ["two.csv"], after=start)
-    assert store.applied_files() == ["one.csv"]
+        store.publish(f"{tmp_dir}/b", [{"file_name": "two.csv"}], last=1, after=start)
+    assert [r.file_name for r in store.applied_files().collect()] == ["one.csv"]
 
 
 def test_values_must_match_to_their_last_character(spark):
@@ -34,14 +32,6 @@ def test_utc_wall_clock_in_a_daylight_saving_gap(spark):
     assert got == datetime.datetime(2024, 3, 10, 2, 30)
 
 
-def test_files_with_another_column_order_are_refused(spark, tmp_dir):
-    for name, columns in (("a.csv", FEED_COLUMNS), ("b.csv", FEED_COLUMNS[::-1])):
-        with open(f"{tmp_dir}/{name}", "w") as f:
-            f.write(",".join(columns) + "\n" + ",".join(columns) + "\n")
-    with pytest.raises(Exception, match="header"):
-        read_feed_csv(spark, tmp_dir).collect()
-
-
 def test_report_shows_policies_that_only_the_feed_names(spark, sf_dir, tmp_dir):
     report = replay.load_then_report(spark, sf_dir, store_dir=tmp_dir)
     stored = spark.read.parquet(f"{sf_dir}/policies.parquet").select("policy_number")
