@@ -68,6 +68,14 @@ def delivery_rows(feed: DataFrame, file_name: str, run_ts=None) -> DataFrame:
     return rows
 
 
+def version_numbers(spark: SparkSession, deliveries: list[Delivery], after: int = 0) -> DataFrame:
+    """(file_name, version, received_at, rows): the deliveries numbered in the given order from `after` + 1 on."""
+    return spark.createDataFrame(
+        [(d.file_name, v, d.arrival, d.rows) for v, d in enumerate(deliveries, after + 1)],
+        f"file_name string, {VERSION} long, arrival long, rows long").withColumn(
+        "received_at", F.timestamp_micros("arrival"))
+
+
 @dataclass
 class Plan:
     """What a batch of deliveries changes in `stored`: the changed rows, and how many there are."""
@@ -93,10 +101,7 @@ def plan_load(stored: dict[str, DataFrame], batch: DataFrame, folder: str | None
     spark = batch.sparkSession
     folder = folder or new_work_dir(spark, "load")
     deliveries = delivery_order(batch) if deliveries is None else deliveries
-    numbers = spark.createDataFrame(
-        [(d.file_name, v, d.arrival, d.rows) for v, d in enumerate(deliveries, after + 1)],
-        f"file_name string, {VERSION} long, arrival long, rows long").withColumn(
-        "received_at", F.timestamp_micros("arrival"))
+    numbers = version_numbers(spark, deliveries, after)
     kept = apply.in_order(sort_out(batch, folder), numbers)
     apply.change_set(stored, kept).write.parquet(f"{folder}/changes")
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{folder}/changes")

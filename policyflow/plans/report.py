@@ -183,3 +183,53 @@ def policy_lookup(spark: SparkSession, data_dir: str,
     """
     return spark.sql(query, args={"numbers": F.array(*[F.lit(n) for n in numbers])},
                      policies=t["policies"], insured=t["insured"], agents=t["agents"])
+
+
+def _amount_by_policy(tables: dict[str, DataFrame], table: str, column: str, alias: str) -> DataFrame:
+    return tables[table].groupBy(F.col("policy_id").alias("id")).agg(F.sum(column).alias(alias))
+
+
+def build_claims_to_premium(tables: dict[str, DataFrame]) -> DataFrame:
+    """Claimed amounts against premiums per insurance company and policy type.
+
+    Claims and premiums are totalled per policy before they meet, so a policy with
+    several of both counts each row once.
+    """
+    company = tables["insured"].select(F.col("id").alias("insured_id"), "insurance_company")
+    rows = (tables["policies"].select("id", "insured_id", "policy_type")
+            .join(_amount_by_policy(tables, "premium", "premium_amount", "premium"), "id", "left")
+            .join(_amount_by_policy(tables, "claims", "claim_amount", "claims"), "id", "left")
+            .join(company, "insured_id", "left"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)")
+    found = rows.groupBy("insurance_company", "policy_type").agg(
+        F.count(F.lit(1)).alias("policies"), total("premium").alias("premium_total"), total("claims").alias("claims_total"))
+    ratio = F.col("claims_total").cast("double") / F.col("premium_total").cast("double")
+    return found.withColumn("ratio", F.when(F.col("premium_total") != 0, ratio))
+
+
+def claims_to_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss ratio of the stored policies per insurance company and policy type."""
+    return build_claims_to_premium(read_tables(spark, data_dir))
+
+
+def build_earned_premium(tables: dict[str, DataFrame]) -> DataFrame:
+    """Premium earned and policies in force per calendar month and policy type.
+
+    Each day of a term earns an equal share.  A term ends before its end date, but
+    has one day at least.  Policies without both dates are left out.
+    """
+    start, end = F.col("policy_start_date"), F.col("_end")
+    terms = (tables["policies"].filter("policy_start_date IS NOT NULL AND policy_end_date IS NOT NULL")
+             .select("id", "policy_type", "policy_start_date",
+                     F.greatest("policy_end_date", F.date_add("policy_start_date", 1)).alias("_end"))
+             .join(_amount_by_policy(tables, "premium", "premium_amount", "premium"), "id", "left"))
+    months = F.sequence(F.trunc(start, "month"), F.trunc(F.date_sub(end, 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    days = F.datediff(F.least(end, F.add_months("month", 1)), F.greatest(start, F.col("month")))
+    share = F.coalesce(F.col("premium"), F.lit(0)).cast("double") * days / F.datediff(end, start)
+    return (terms.withColumn("month", F.explode(months)).groupBy("month", "policy_type")
+            .agg(F.count(F.lit(1)).alias("policies"), F.sum(share).alias("earned")))
+
+
+def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium that the stored policies earn in each month of their terms."""
+    return build_earned_premium(read_tables(spark, data_dir))

@@ -42,6 +42,27 @@ def create_tables_if_absent(spark: SparkSession, namespace: str, location: str |
     return counts.join(flags, "table_name").select("table_name", "row_count", "created")
 
 
+def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append `rows` to catalog table `table`, creating it if it does not exist; returns the table.
+
+    A new table gets the names and types of `rows`; an existing one keeps its
+    definition.  Values go to columns by name and are cast to their types; columns
+    that `rows` lacks become NULL.  A column that the table lacks is a ValueError.
+    An append that fails, also half-way, adds nothing.
+    """
+    if not spark.catalog.tableExists(table):
+        rows.write.format("parquet").saveAsTable(table)
+        return spark.table(table)
+    target = spark.table(table).schema
+    given = {c.lower(): c for c in rows.columns}
+    unknown = given.keys() - {f.name.lower() for f in target}
+    if unknown or len(given) < len(rows.columns):
+        raise ValueError(f"{table} has no column {', '.join(sorted(unknown)) or 'for one of two equal names'}")
+    value = lambda f: F.col(f"`{given[f.name.lower()]}`") if f.name.lower() in given else F.lit(None)
+    rows.select(*[value(f).cast(f.dataType).alias(f.name) for f in target]).write.insertInto(table)
+    return spark.table(table)
+
+
 def truncate_and_reload(spark: SparkSession, table: str, replacement: DataFrame) -> DataFrame:
     """Replace all rows of catalog table `table` with `replacement`, keeping its definition.
 
