@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policyflow.llm.components import component_labels
-from policyflow.llm.similar_sets import Shingles, band_keys, distinct_in_rows, links, regions, runs_of
+from policyflow.llm.similar_sets import Shingles, band_keys, distinct_in_rows, links, runs_of, sketched_regions
 from policyflow.llm.staging import CACHED, slices, staged
 from policyflow.llm.text_arrays import mix, span_hashes, spread, utf8
 
+# Bytes of a line's sketch.  Of two lines at 80 %, fewer than 55 % agree once in some million pairs.
+_SKETCH = 64
+_ALIKE = 0.55
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -73,8 +77,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     space are never removed.
 
     Equal lines are counted once.  MinHash keys bring lines that may be similar
-    together (a pair just at 80 % misses all 24 of them with probability 3e-6),
-    exact overlaps decide, and a distributed union-find forms the groups.
+    together (a pair just at 80 % misses all 24 of them with probability 3e-6), and
+    sketches tell those apart that only met by chance.  Exact overlaps decide, and a
+    distributed union-find forms the groups.
 
     A null text stays null and has no lines, an empty text has one.  Rows without an
     id stay whole and do not count as a place.  Ids should be unique: rows that
@@ -94,27 +99,35 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             new = np.sort(np.unique(d1, return_index=True)[1])
             counts = np.zeros(len(chosen), dtype=np.int64)
             keys = np.zeros(0, dtype=np.uint64)
+            sketch = np.zeros((len(new), _SKETCH), dtype=np.uint8)
             if len(new):
                 counts[new] = bands
                 own = utf8(lines.column(chosen[new]))
                 values, rows = runs_of(*_letters(*own), length)
-                keys = band_keys(values, np.searchsorted(rows, np.arange(len(new) + 1)), bands, width).ravel()
+                keys = band_keys(values, np.searchsorted(rows, np.arange(len(new) + 1)), bands, width,
+                                 sketch=sketch).ravel()
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(lines.text[chosen])),
                 pa.array((chosen - lines.first[lines.text[chosen]]).astype(np.int32)),
                 pa.array(d1.view(np.int64)), pa.array(d2.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
                                          pa.array(keys.view(np.int64))),
-            ], ["id", "line", "d1", "d2", "keys"])
+                pa.BinaryArray.from_buffers(pa.binary(), len(chosen), [
+                    None, pa.py_buffer(np.concatenate([[0], np.cumsum(counts // bands * _SKETCH)]).astype(np.int32)),
+                    pa.py_buffer(sketch)]),
+            ], ["id", "line", "d1", "d2", "keys", "sketch"])
 
     places = staged(texts.filter("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        cut, f"id {kind}, line int, d1 long, d2 long, keys array<long>"), "line-places")
-    nodes = staged(places.groupBy("d1", "d2").agg(F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n"))
-                   .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    keyed = places.filter(F.size("keys") > 0).join(nodes.select("d1", "d2", "node"), ["d1", "d2"])
-    near = staged(regions(keyed.select("node", F.explode("keys").alias("key"))), "line-regions")
-
-    wanted = (nodes.join(near, "node").groupBy("place.id")
+        cut, f"id {kind}, line int, d1 long, d2 long, keys array<long>, sketch binary"), "line-places")
+    nodes = staged(places.groupBy("d1", "d2").agg(F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")),
+                   "distinct-lines")
+    signed = places.filter(F.size("keys") > 0).withColumnRenamed("d1", "node")
+    near = sketched_regions(signed.select("node", F.explode("keys").alias("key")),
+                            signed.groupBy("node").agg(F.min("sketch").alias("sketch")), _ALIKE)
+    # Should two lines have the same first hash, one of them stands alone.
+    near = staged(nodes.withColumn("node", F.col("d1")).join(near, "node").dropDuplicates(["node"]), "line-regions")
+
+    wanted = (near.groupBy("place.id")
               .agg(F.sort_array(F.collect_list(F.struct("place.line", "node", "region"))).alias("lines"))
               .select("id", F.col("lines.line").alias("line"), F.col("lines.node").alias("node"),
                       F.col("lines.region").alias("region")))
@@ -131,7 +144,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = texts.join(wanted, "id").mapInArrow(fetch, "region long, node long, text string")
     labels = component_labels(links(members, letter_shingles(length), percent))
 
-    grouped = (nodes.join(labels, "node").select("component", "d1", "d2", "place"))
+    grouped = near.join(labels, "node").select("component", "d1", "d2", "place")
     kept = grouped.groupBy("component").agg(F.min("place").alias("stays"))
     # Of each repeated or similar line: the one place where it stays, if any.
     stays = staged(nodes.join(grouped.join(kept, "component").select("d1", "d2", "stays"), ["d1", "d2"], "left")

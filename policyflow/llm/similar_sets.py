@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from policyflow.llm.components import component_labels
 from policyflow.llm.staging import slices, staged
-from policyflow.llm.text_arrays import Words, mix, rolling_hashes, run_hashes, running_sums
+from policyflow.llm.text_arrays import Words, mix, rolling_hashes, run_hashes, running_sums, utf8
 
 # Shingles of a column of texts: hashes, distinct in each text, and row bounds.
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -54,10 +54,13 @@ def word_shingles(length: int) -> Shingles:
     return cut
 
 
-def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int, width: int, seed: int = 11) -> np.ndarray:
+def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int, width: int, seed: int = 11,
+              sketch: np.ndarray | None = None) -> np.ndarray:
     """MinHash band keys of each row with values, `bands` columns.
 
-    Two rows share one of the keys with probability 1 - (1 - J^width)^bands.
+    Two rows share one of the keys with probability 1 - (1 - J^width)^bands.  A
+    `sketch` (rows, columns) of bytes is filled from the first minima: two rows
+    agree in about a share J of its columns.
     """
     draw = np.random.default_rng(seed)
     flips, factors = draw.integers(0, 2**32, (2, bands * width), dtype=np.uint32)
@@ -66,7 +69,10 @@ def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int, width: int, se
     for band in range(bands):
         key = np.full(len(out), band + 1, dtype=np.uint64)
         for k in range(band * width, (band + 1) * width):
-            key = mix(key + np.minimum.reduceat((short ^ flips[k]) * (factors[k] | np.uint32(1)), bounds[:-1]))
+            least = np.minimum.reduceat((short ^ flips[k]) * (factors[k] | np.uint32(1)), bounds[:-1])
+            key = mix(key + least)
+            if sketch is not None and k < sketch.shape[1]:
+                sketch[:, k] = least.astype(np.uint8)
         out[:, band] = key
     return out
 
@@ -81,12 +87,82 @@ def regions(keys: DataFrame) -> DataFrame:
     return component_labels(ties).withColumnRenamed("component", "region")
 
 
-def whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches sorted by region, cut so that no region is divided."""
+def tied_rows(key: np.ndarray, node: np.ndarray, sketch: np.ndarray, alike: float,
+              close: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (a, b) of nodes that tie together the rows of each key whose sketches agree enough.
+
+    `key` is ascending.  In each round the first row left of every key is compared
+    with the key's other rows.  Rows that agree with it almost wholly need no further
+    comparison: whoever resembles them resembles it.  So a group of near copies costs a
+    few rounds, not the square of its size.
+    """
+    out_a, out_b = [node[:0]], [node[:0]]
+    while len(key) > 1:
+        first = np.searchsorted(key, key)
+        share = (sketch == sketch[first]).mean(axis=1)
+        tied = (share >= alike) & (node != node[first])
+        out_a.append(np.maximum(node, node[first])[tied])
+        out_b.append(np.minimum(node, node[first])[tied])
+        left = share < close
+        left[first] = False
+        key, node, sketch = key[left], node[left], sketch[left]
+    return np.concatenate(out_a), np.concatenate(out_b)
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch], alike: float, close: float = 0.95) -> Iterator[pa.RecordBatch]:
+    """Rows compared with the first of their key: `tie` is that one if they agree enough, `left` says who goes on."""
+    for part in slices(batches, "sketch"):
+        own, first = (utf8(part.column(c))[0].reshape(part.num_rows, -1) for c in ("sketch", "first"))
+        share = (own == first).mean(axis=1)
+        other = part.column("node").to_numpy() != part.column("first_node").to_numpy()
+        yield pa.RecordBatch.from_arrays(
+            [*map(part.column, ("key", "node", "sketch", "first_node")), pa.array(other & (share >= alike)),
+             pa.array(other & (share < close))], ["key", "node", "sketch", "first_node", "tied", "left"])
+
+
+def sketched_regions(keys: DataFrame, sketches: DataFrame, alike: float, most: int = 4_000) -> DataFrame:
+    """(node, region) for nodes whose sketches agree in a share `alike` or more, directly or through others.
+
+    `keys` (node, key) says who is compared, `sketches` (node, sketch) has one row per
+    node.  Sharing a key alone ties nobody, so unlike nodes do not end up in one
+    region.  Keys of up to `most` nodes are worked on in one task each.  In larger ones,
+    all nodes are compared with the first by a join, until few enough are left.
+    """
+    shared = staged(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .filter("low < high").select("key"), "shared-keys")
+    rows = staged(keys.join(shared, "key").join(sketches, "node").select("key", "node", "sketch"), "keyed-sketches")
+    ties = []
+    while True:
+        large = staged(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first_node"))
+                       .filter(F.col("n") > most), "large-keys")
+        if large.isEmpty():
+            break
+        heads = large.join(sketches.withColumnsRenamed({"node": "first_node", "sketch": "first"}), "first_node")
+        compared = staged(rows.join(heads.drop("n"), "key").select("key", "node", "sketch", "first_node", "first").mapInArrow(
+            lambda batches: _agreeing(batches, alike),
+            "key long, node long, sketch binary, first_node long, tied boolean, left boolean"), "compared-keys")
+        ties.append(compared.filter("tied").select(F.col("node").alias("a"), F.col("first_node").alias("b")))
+        rows = staged(rows.join(large, "key", "left_anti").unionByName(
+            compared.filter("left").select("key", "node", "sketch")), "keyed-sketches")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_regions(batches, "key", "sketch"):
+            sketch = utf8(part.column("sketch"))[0].reshape(part.num_rows, -1)
+            a, b = tied_rows(part.column("key").to_numpy(), part.column("node").to_numpy(), sketch, alike)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    found = rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(tie, "a long, b long")
+    for more in ties:
+        found = found.unionByName(more)
+    return component_labels(found).withColumnRenamed("component", "region")
+
+
+def whole_regions(batches: Iterator[pa.RecordBatch], by: str = "region", sized: str = "text") -> Iterator[pa.RecordBatch]:
+    """Batches sorted by region (column `by`), cut so that no region is divided."""
     held: list[pa.RecordBatch] = []
-    for part in slices(batches, "text"):
-        region = part.column("region").to_numpy(zero_copy_only=False)
-        if held and held[-1].column("region")[0].as_py() != region[0]:
+    for part in slices(batches, sized):
+        region = part.column(by).to_numpy(zero_copy_only=False)
+        if held and held[-1].column(by)[0].as_py() != region[0]:
             yield pa.concat_batches(held)
             held = []
         cut = int(np.searchsorted(region, region[-1]))
@@ -157,20 +233,25 @@ def _distances(texts: pa.Array, pivots: pa.Array, shingles: Shingles) -> np.ndar
 def divide(members: DataFrame, shingles: Shingles, percent: int, pivots: int = 8) -> DataFrame:
     """Divide each region of `members` (region, node, text) between texts chosen as pivots.
 
-    A text belongs to its nearest pivot.  Linked texts are at most t apart, so by
-    the triangle inequality a text can only have links into cells whose pivot is
-    at most 2t farther than its nearest; it is copied into those.  No link is lost.
+    A text is at home with the first pivot that is at most r away, or with the rest if
+    there is none.  Linked texts are at most t apart.  So, by the triangle inequality,
+    a text can have links into a pivot's cell only if it is at most r + t away from that
+    pivot and more than r - t from all before; it is copied into those cells.  No link
+    is lost, and a text unlike all pivots comes out once, in the rest.
     """
-    near = 2 * (1 - percent / 100) + 1e-9
-    chosen = staged(members.groupBy("region", (F.pmod(F.xxhash64("node"), F.lit(pivots))).alias("slot"))
-                    .agg(F.min_by("text", F.xxhash64("node", F.lit(1))).alias("pivot"))
+    apart = 1 - percent / 100 + 1e-9
+    radius = 2 * apart
+    chosen = staged(members.groupBy("region", (F.pmod(F.xxhash64("node", "region"), F.lit(pivots))).alias("slot"))
+                    .agg(F.min_by("text", F.xxhash64("region", "node")).alias("pivot"))
                     .groupBy("region").agg(F.sort_array(F.collect_set("pivot")).alias("pivots")), "region-pivots")
     kind = members.schema["region"].dataType.simpleString()
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "pivots"):
             far = _distances(part.column("text"), part.column("pivots"), shingles)
-            row, cell = np.nonzero(far <= far.min(axis=1, keepdims=True) + near)
+            far = np.column_stack([far, np.zeros(len(far))])  # the rest takes whoever no pivot holds
+            before = np.column_stack([np.full(len(far), 2.0), np.minimum.accumulate(far[:, :-1], axis=1)])
+            row, cell = np.nonzero((far <= radius + apart) & (before > radius - apart))
             region = part.column("region").to_numpy()[row]
             cells = mix(region.astype(np.uint64) ^ mix(cell.astype(np.uint64) + np.uint64(1)))
             yield pa.RecordBatch.from_arrays(

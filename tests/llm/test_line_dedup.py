@@ -53,3 +53,10 @@ def test_odd_tables(table):
     rows = [("x", 1, "a line\nb", 1), (None, None, "a line\nb", None), (None, 2, "a line\nc", None)]
     got = {r.doc_id: r.text for r in remove_repeated_lines(table(rows, schema)).collect()}
     assert got == {1: "a line\nb", None: "a line\nb", 2: "c"}
+
+
+def test_very_long_line(table):
+    line = " ".join(map(str, range(100_000))) + " "
+    rows = [(1, line + "one"), (2, line + "two"), (3, "other")]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_lines(table(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}

@@ -59,6 +59,26 @@ def test_divided_regions_lose_no_link(table, word_list):
         assert {k: got.get(k, k) for k in want} == want
 
 
+def test_texts_unlike_all_pivots_come_out_once(table, word_list):
+    draw = random.Random(8)
+    docs = [(0, i, " ".join(draw.choice(word_list) for _ in range(30))) for i in range(300)]
+    parts = similar_sets.divide(table(docs, "region long, node long, text string"), similar_sets.word_shingles(5), 80)
+    assert parts.count() <= 300 + 8 and parts.select("node").distinct().count() == 300
+
+
+def test_sketches_tie_only_rows_that_agree(table):
+    draw = np.random.default_rng(3)
+    centres = draw.integers(0, 256, (5, 64), dtype=np.uint8)
+    rows = np.repeat(centres, 30, axis=0)
+    for row in rows:  # near copies of five invented sketches, all under one key
+        row[draw.integers(0, 64, 10)] = draw.integers(0, 256, 10)
+    sketches = table([(i, bytes(row)) for i, row in enumerate(rows)], "node long, sketch binary")
+    keys = table([(i, 7) for i in range(150)] + [(i, 1000 + i) for i in range(150)], "node long, key long")
+    for most in (4000, 20):
+        got = {r.node: r.region for r in similar_sets.sketched_regions(keys, sketches, 0.55, most).collect()}
+        assert got == {i: i // 30 * 30 for i in range(150)}
+
+
 def test_components_of_paths_and_stars(table):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 300), (7, 7)]
     got = {r.node: r.component for r in component_labels(table(edges, "a long, b long")).collect()}
