@@ -120,16 +120,23 @@ def _agreeing(batches: Iterator[pa.RecordBatch], alike: float, close: float = 0.
              pa.array(other & (share < close))], ["key", "node", "sketch", "first_node", "tied", "left"])
 
 
-def sketched_regions(keys: DataFrame, sketches: DataFrame, alike: float, most: int = 4_000) -> DataFrame:
+def sketched_regions(keys: DataFrame, sketches: DataFrame, alike: float, most: int = 4_000,
+                     broadcast: int = 2_000_000) -> DataFrame:
     """(node, region) for nodes whose sketches agree in a share `alike` or more, directly or through others.
 
     `keys` (node, key) says who is compared, `sketches` (node, sketch) has one row per
     node.  Sharing a key alone ties nobody, so unlike nodes do not end up in one
     region.  Keys of up to `most` nodes are worked on in one task each.  In larger ones,
-    all nodes are compared with the first by a join, until few enough are left.
+    all nodes are compared with the first by a join, until few enough are left.  Up to
+    `broadcast` shared keys are sent to all tasks, more are joined by a shuffle.
     """
-    shared = staged(keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .filter("low < high").select("key"), "shared-keys")
+    # Most keys belong to one node alone.  Short marks tell, and keep the largest shuffle small;
+    # two nodes have the same mark under one of their keys in 65,536.
+    shared = staged(keys.select("key", (F.xxhash64("key", "node") % 32768).cast("short").alias("mark")).groupBy("key")
+                    .agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low < high").select("key"),
+                    "shared-keys")
+    if shared.count() <= broadcast:
+        shared = F.broadcast(shared)
     rows = staged(keys.join(shared, "key").join(sketches, "node").select("key", "node", "sketch"), "keyed-sketches")
     ties = []
     while True:
