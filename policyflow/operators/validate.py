@@ -1,7 +1,7 @@
 """Feed validation: typed, cleaned rows and the quarantine of rejected ones.
 
-One narrow projection does all the work: every value is cleaned (null tokens,
-then apostrophes), parsed to its declared type, and the failures of a row are
+Narrow projections do all the work: every value is cleaned (null tokens, then
+apostrophes), parsed to its declared type, and the failures of a row are
 collected into an array of (column_name, reason).  Valid rows have an empty
 array; rejects explode it.  No shuffle is involved, so validation scales with
 the scan.
@@ -47,31 +47,27 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     else 'type' for a non-NULL value that does not convert.  `_line` keeps the
     delivered texts for the quarantine.
     """
-    typed_cols, failures = [], []
+    # In steps, so that later ones read a cleaned or parsed value instead of working it out again.
+    text = "_text_{}".format
+    cleaned = feed.select("file_name", "received_at", F.struct(*FEED_COLUMNS).alias(LINE),
+                          *[clean_text(F.col(c)).alias(text(c)) for c in FEED_COLUMNS])
+    typed = {c: _typed(c, F.col(text(c))) for c in FEED_COLUMNS}
+    values = [(F.col(text(c)) if v is None else v).cast(CLEAN_FEED_SCHEMA[c].dataType).alias(c) for c, v in typed.items()]
+    parsed = cleaned.select("file_name", "received_at", *values, LINE, *[text(c) for c in FEED_COLUMNS])
+
+    failures = []
     for name in FEED_COLUMNS:
-        raw = F.col(name)
-        cleaned = clean_text(raw)
-        typed = _typed(name, cleaned)
-        value = cleaned if typed is None else typed
-        checks = []
-        if name in REQUIRED_FEED_COLUMNS:
-            checks.append((cleaned.isNull(), "null"))
-        if typed is not None:
-            checks.append((cleaned.isNotNull() & typed.isNull(), "type"))
-        if checks:
-            reason = F.when(checks[0][0], F.lit(checks[0][1]))
-            for cond, label in checks[1:]:
-                reason = reason.when(cond, F.lit(label))
-            failures.append(
-                F.when(reason.isNotNull(),
-                       F.struct(F.lit(name).alias("column_name"), reason.alias("reason"),
-                                raw.alias("raw_value")))
-            )
-        typed_cols.append(value.cast(CLEAN_FEED_SCHEMA[name].dataType).alias(name))
-    return feed.select(
-        "file_name", "received_at", *typed_cols,
-        F.array_compact(F.array(*failures)).alias(FAILURES),
-        F.struct(*FEED_COLUMNS).alias(LINE),
+        missing = F.col(text(name)).isNull()
+        reason = F.when(missing, F.lit("null")) if name in REQUIRED_FEED_COLUMNS else F.when(missing, None)
+        if typed[name] is not None:
+            reason = reason.when(F.col(name).isNull(), F.lit("type"))
+        elif name not in REQUIRED_FEED_COLUMNS:
+            continue
+        failures.append(F.when(reason.isNotNull(), F.struct(
+            F.lit(name).alias("column_name"), reason.alias("reason"), F.col(LINE).getField(name).alias("raw_value"))))
+    return parsed.select(
+        "file_name", "received_at", *FEED_COLUMNS,
+        F.array_compact(F.array(*failures)).alias(FAILURES), LINE,
         F.spark_partition_id().alias(BARRIER),
     )
 

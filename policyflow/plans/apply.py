@@ -179,7 +179,7 @@ def with_changes(stored: DataFrame, changed: DataFrame, table: str) -> DataFrame
     if table in CHILDREN:
         return stored.select(*names).unionByName(changed.select(*names))
     latest = changed.groupBy("id").agg(F.max_by(F.struct(*names), VERSION).alias("_row")).select("_row.*")
-    return stored.select(*names).join(changed.select("id").distinct(), "id", "left_anti").select(*names).unionByName(latest)
+    return stored.select(*names).join(changed.select("id"), "id", "left_anti").union(latest)
 
 
 def load_log(numbers: DataFrame, kept: DataFrame, changes: DataFrame) -> DataFrame:
