@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +71,13 @@ def delivery_rows(feed: DataFrame, file_name: str, run_ts=None) -> DataFrame:
 
 def version_numbers(spark: SparkSession, deliveries: list[Delivery], after: int = 0) -> DataFrame:
     """(file_name, version, received_at, rows): the deliveries numbered in the given order from `after` + 1 on."""
-    return spark.createDataFrame(
-        [(d.file_name, v, d.arrival, d.rows) for v, d in enumerate(deliveries, after + 1)],
-        f"file_name string, {VERSION} long, arrival long, rows long").withColumn(
-        "received_at", F.timestamp_micros("arrival"))
+    # From Arrow, so that the planner knows how small it is and broadcasts what depends on it.
+    table = pa.table({
+        "file_name": pa.array([d.file_name for d in deliveries], pa.string()),
+        VERSION: pa.array(range(after + 1, after + 1 + len(deliveries)), pa.int64()),
+        "arrival": pa.array([d.arrival for d in deliveries], pa.int64()),
+        "rows": pa.array([d.rows for d in deliveries], pa.int64())})
+    return spark.createDataFrame(table).withColumn("received_at", F.timestamp_micros("arrival"))
 
 
 @dataclass
