@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -23,11 +22,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from policyflow.llm.staging import slices
 
 _END = "</w>"
 _NEVER = np.int64(2**62)
+# Characters cut into words in one call.
+_CHUNK = 1 << 20
 
 
 def _byte_letters() -> list[str]:
@@ -98,7 +100,8 @@ class _Runs:
 class WordPieces:
     """A vocabulary with word ends (a `tokenizers` JSON file), ready to encode and decode.
 
-    Symbols are bytes, with 256 added for the last byte of a word.
+    Symbols are bytes, with 256 added for the last byte of a word.  What counts as a
+    letter, and its lower case, is left to the file's own rules.
     """
 
     def __init__(self, path: str, max_cached_words: int = 600_000):
@@ -108,6 +111,7 @@ class WordPieces:
         vocab = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
+        self.rules = Tokenizer.from_file(path)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.size = 1 + max([*vocab.values(), *self.special.values()])
         names = [""] * self.size
@@ -231,21 +235,37 @@ class WordPieces:
         return last[chosen], marks[ends] - marks[starts]
 
     def _chunks(self, text: str) -> list[str]:
-        """A normalised text cut at spaces, which no word crosses; special tokens stand alone."""
+        """A text cut at spaces, which no word crosses; special tokens stand alone."""
         out, at = [], 0
-        # Lower-cased letter by letter, so a capital sigma at a word's end is no special case.
-        plain = lambda part: unicodedata.normalize("NFC", part).replace("Σ", "σ").lower().split(" ")
         for m in self.special_pattern.finditer(text) if "<|" in text else ():
-            out += plain(text[at:m.start()])
+            out += text[at:m.start()].split(" ")
             out.append(m.group())
             at = m.end()
-        return out + plain(text[at:])
+        return out + text[at:].split(" ")
+
+    def _words(self, chunks: list[str]) -> Iterator[list[str]]:
+        """The normalised words of each chunk, a list for each."""
+        begin = size = 0
+        for end, chunk in enumerate(chunks, 1):
+            size += len(chunk) + 1
+            if size < _CHUNK and end < len(chunks):
+                continue
+            part = [self.rules.normalizer.normalize_str(c) for c in chunks[begin:end]]
+            text = "\n".join(part)  # normalised chunks have no line breaks
+            found = [[] for _ in part]
+            spans = [span for _, span in self.rules.pre_tokenizer.pre_tokenize_str(text)]
+            owners = np.searchsorted(np.cumsum([len(c) + 1 for c in part]), [a for a, _ in spans], side="right")
+            for owner, (a, b) in zip(owners.tolist(), spans):
+                found[owner].append(text[a:b])
+            yield from found
+            begin, size = end, 0
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode chunks not seen before and remember them."""
         words, numbers, counts = {}, [], []
+        other = self._words([c for c in chunks if not c.isascii()])
         for chunk in chunks:
-            found = self.pattern.findall(chunk)
+            found = self.pattern.findall(chunk.lower()) if chunk.isascii() else next(other)
             counts.append(len(found))
             numbers += [words.setdefault(w, len(words)) for w in found]
         tokens, sizes = self.encode_words(list(words))

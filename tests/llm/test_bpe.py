@@ -23,6 +23,12 @@ def test_odd_texts():
            "a\x1cb \x85  É é", "a" * 3000, "ab" * 500, "!!!!???...", "日本語 テスト 한국어 ﬁ 😀😀 👩‍👩‍👧"])
 
 
+def test_letters_of_every_script():
+    # All characters but surrogates, some not assigned; each inside a word and before a capital.
+    every = [chr(i) for i in [*range(1, 0xD800), *range(0xE000, 0x32000), *range(0xE0000, 0xE0200)]]
+    check(["".join(f"a{c}B {c} " for c in every[i:i + 500]) for i in range(0, len(every), 500)])
+
+
 def test_random_words():
     draw = random.Random(2)
     check(["".join(draw.choice("aeinothersxé'3. ") for _ in range(draw.randrange(1, 40))) for _ in range(4000)])
