@@ -160,17 +160,20 @@ def _parsed(record: bytes) -> dict:
     }
 
 
-def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = 32 << 20,
+                  most_tasks: int = 20_000) -> DataFrame:
     """Records of gzipped archives given as (path, bytes), read in ranges of `split_bytes`.
 
     A range's task looks for gzip members from its first byte on, accepts those
     that decode to a WARC header, and owns the records that begin inside the
     range, so each record is read exactly once and one large file feeds many tasks.
+    Ranges are dealt out one to a task, up to `most_tasks` tasks.
     """
     ranges = (files.filter("bytes > 0")
               .select("path", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(split_bytes))).alias("start"))
-              .withColumn("end", F.col("start") + split_bytes)
-              .repartition(F.col("path"), F.col("start")))
+              .withColumn("end", F.col("start") + split_bytes))
+    # Adaptive execution would merge these few bytes into one task; a stated number stays.
+    ranges = ranges.repartition(min(max(ranges.count(), 1), most_tasks))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("target_uri", pa.string()), ("record_type", pa.string()),

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from policyflow.llm.warc import read_archives, write_archives
 
@@ -38,6 +39,14 @@ def test_round_trip_in_any_ranges(spark, table, tmp_dir, split_bytes):
     assert collected(read_archives(spark, files, split_bytes)) == expected(pages)
 
 
+def test_each_range_has_a_task_of_its_own(spark, table, tmp_dir):
+    pages = [(i, f"http://x.example/{i}", str(i) * 50) for i in range(40)]
+    files = write_archives(table(pages, SCHEMA, 1), tmp_dir)
+    records = read_archives(spark, files, 1000)
+    tasks = records.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > files.first().bytes // 1000 // 2
+
+
 def test_small_payloads_can_stay_responses(spark, table, tmp_dir):
     pages = [(1, "a", "x" * 9), (2, "b", "x" * 9), (3, "c", "x" * 20), (4, "d", "x" * 20)]
     files = write_archives(table(pages, SCHEMA), tmp_dir, min_revisit_bytes=10)
