@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from policyflow.llm.components import component_labels
 from policyflow.llm.similar_sets import Shingles, band_keys, distinct_in_rows, links, runs_of, sketched_regions
@@ -68,7 +69,7 @@ class _Lines:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 5,
-                          percent: int = 80, bands: int = 24, width: int = 4) -> DataFrame:
+                          percent: int = 80, bands: int = 24, width: int = 4, row_col: str | None = None) -> DataFrame:
     """Keep one line of each group of similar lines: (id, n_lines, n_removed, text), one row per row.
 
     Two lines are similar when their sets of `length`-character shingles have a
@@ -83,11 +84,20 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A null text stays null and has no lines, an empty text has one.  Rows without an
     id stay whole and do not count as a place.  Ids should be unique: rows that
-    share one share their line places too.
+    share one share their line places too.  With `row_col`, a column of that name holds
+    the rest of the input row as a struct, so nothing needs to be joined back.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    whole = texts if row_col is None else docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
+    result = (T.StructType().add("id", texts.schema["id"].dataType).add("n_lines", "long").add("n_removed", "long")
+              .add("text", "string"))
+    if row_col is not None:
+        result.add(row_col, whole.schema["row"].dataType)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", CACHED):
             lines = _Lines(part.column("text"))
@@ -168,9 +178,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 kept[i] = "\n".join(t for t, s in zip(kept[i].split("\n"), stay) if s)
             none = part.column("text").is_null().to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(np.where(none, 0, counts)), pa.array(lost), pa.array(kept, pa.string())],
-                ["id", "n_lines", "n_removed", "text"])
+                [part.column("id"), pa.array(np.where(none, 0, counts)), pa.array(lost), pa.array(kept, pa.string()),
+                 *([] if row_col is None else [part.column("row")])], result.names)
 
-    return (texts.join(removed, "id", "left")
-            .mapInArrow(drop, f"id {kind}, n_lines long, n_removed long, text string")
-            .withColumnRenamed("id", id_col))
+    return whole.join(removed, "id", "left").mapInArrow(drop, result).withColumnRenamed("id", id_col)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policyflow.llm.staging import CACHED, slices, staged
+from policyflow.llm.staging import CACHED, slices, staged, unused_name
 from policyflow.llm.text_arrays import Words
 
 BUCKETS = 1 << 14          # hashed words
@@ -185,12 +185,12 @@ def score(docs: DataFrame, model: FactorisationMachine | None, text_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col, CACHED):
-            lengths = part.column("_length").to_numpy()
+            lengths = part.column(part.num_columns - 1).to_numpy()
             given = shared.value.scores(*features(part.column(text_col), lengths))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(given)],
                                              names)
 
-    return docs.withColumn("_length", _length(docs, length_col)).mapInArrow(run, schema)
+    return docs.withColumn(unused_name(docs, "length"), _length(docs, length_col)).mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id"):
