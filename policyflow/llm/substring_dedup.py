@@ -135,7 +135,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 pa.array(sums[words.first[1:]] - sums[words.first[:-1]]), _kept_text(words, gone),
             ], ["id", "n_words", "n_removed", "text"])
 
-    return (known_texts.join(removed, "id", "left")
-            .unionByName(texts.filter("id IS NULL"), allowMissingColumns=True)
-            .mapInArrow(cut, f"id {kind}, n_words long, n_removed long, text string")
+    # Rows without an id are added last: below a union, the texts of both joins would be planned unlike and shuffled twice.
+    result = f"id {kind}, n_words long, n_removed long, text string"
+    none = F.lit(None).cast("array<int>")
+    unknown = texts.filter("id IS NULL").withColumns({"at": none, "runs": none})
+    return (known_texts.join(removed, "id", "left").mapInArrow(cut, result)
+            .unionByName(unknown.mapInArrow(cut, result))
             .withColumnRenamed("id", id_col))

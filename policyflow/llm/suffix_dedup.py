@@ -117,7 +117,7 @@ class _Anchors:
 
     def __init__(self, column: pa.Array, length: int):
         self.data, self.offsets = utf8(column)
-        short = max(length // 6, 1)
+        short = max(length // 3, 1)
         hashes = rolling_hashes(byte_codes(self.data), short)
         chosen = minimum_positions(hashes, length - short + 1)
         self.at = np.flatnonzero(in_runs(self.offsets, length, len(self.data)))
@@ -285,7 +285,10 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 _ragged(data[~gone], ends - kept, kept),
             ], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (known_texts.join(removed, "id", "left")
-            .unionByName(texts.filter("id IS NULL"), allowMissingColumns=True)
-            .mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Rows without an id are added last: below a union, the texts of both joins would be planned unlike and shuffled twice.
+    result = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+    none = F.lit(None).cast("array<int>")
+    unknown = texts.filter("id IS NULL").withColumns({"at": none, "runs": none})
+    return (known_texts.join(removed, "id", "left").mapInArrow(cut, result)
+            .unionByName(unknown.mapInArrow(cut, result))
             .withColumnRenamed("id", id_col))
