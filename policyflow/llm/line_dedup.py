@@ -151,7 +151,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 [part.column("region").flatten(), part.column("node").flatten(), lines.column(chosen)],
                 ["region", "node", "text"])
 
-    members = texts.join(wanted, "id").mapInArrow(fetch, "region long, node long, text string")
+    # Both joins of texts start from this same table, with all its columns, so it is shuffled once.
+    known = whole.filter("id IS NOT NULL")
+    members = known.join(wanted, "id").mapInArrow(fetch, "region long, node long, text string")
     labels = component_labels(links(members, letter_shingles(length), percent))
 
     grouped = near.join(labels, "node").select("component", "d1", "d2", "place")
@@ -181,4 +183,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 [part.column("id"), pa.array(np.where(none, 0, counts)), pa.array(lost), pa.array(kept, pa.string()),
                  *([] if row_col is None else [part.column("row")])], result.names)
 
-    return whole.join(removed, "id", "left").mapInArrow(drop, result).withColumnRenamed("id", id_col)
+    unknown = whole.filter("id IS NULL").withColumn("lines", F.lit(None).cast("array<int>"))
+    return (known.join(removed, "id", "left").mapInArrow(drop, result)
+            .unionByName(unknown.mapInArrow(drop, result)).withColumnRenamed("id", id_col))

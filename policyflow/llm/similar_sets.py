@@ -130,11 +130,14 @@ def sketched_regions(keys: DataFrame, sketches: DataFrame, alike: float, most: i
     all nodes are compared with the first by a join, until few enough are left.  Up to
     `broadcast` shared keys are sent to all tasks, more are joined by a shuffle.
     """
-    # Most keys belong to one node alone.  Short marks tell, and keep the largest shuffle small;
-    # two nodes have the same mark under one of their keys in 65,536.
-    shared = staged(keys.select("key", (F.xxhash64("key", "node") % 32768).cast("short").alias("mark")).groupBy("key")
-                    .agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low < high").select("key"),
-                    "shared-keys")
+    # Most keys belong to one node alone.  To tell, each travels as one number: 48 bits of
+    # the key and a 16-bit mark of the node, which keeps the largest shuffle small.  Two
+    # nodes have the same mark under one of their keys in 65,536.
+    keys = keys.withColumn("key", F.expr("key & -65536"))
+    marked = keys.select(F.expr("key | (xxhash64(key, node) & 65535)").alias("marked"))
+    shared = staged(marked.repartition(F.expr("marked & -65536")).withColumn("key", F.expr("marked & -65536"))
+                    .groupBy("key").agg(F.min("marked").alias("low"), F.max("marked").alias("high"))
+                    .filter("low < high").select("key"), "shared-keys")
     if shared.count() <= broadcast:
         shared = F.broadcast(shared)
     rows = staged(keys.join(shared, "key").join(sketches, "node").select("key", "node", "sketch"), "keyed-sketches")
