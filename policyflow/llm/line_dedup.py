@@ -105,35 +105,38 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             starts, ends = lines.starts[chosen], lines.ends[chosen]
             d1 = span_hashes(lines.data, starts, ends)
             d2 = span_hashes(lines.data[::-1], len(lines.data) - ends, len(lines.data) - starts)
-            # MinHash keys go with the first of equal lines in the batch.
-            new = np.sort(np.unique(d1, return_index=True)[1])
-            counts = np.zeros(len(chosen), dtype=np.int64)
-            keys = np.zeros(0, dtype=np.uint64)
-            sketch = np.zeros((len(new), _SKETCH), dtype=np.uint8)
-            if len(new):
-                counts[new] = bands
-                own = utf8(lines.column(chosen[new]))
-                values, rows = runs_of(*_letters(*own), length)
-                keys = band_keys(values, np.searchsorted(rows, np.arange(len(new) + 1)), bands, width,
-                                 sketch=sketch).ravel()
             yield pa.RecordBatch.from_arrays([
                 part.column("id").take(pa.array(lines.text[chosen])),
                 pa.array((chosen - lines.first[lines.text[chosen]]).astype(np.int32)),
                 pa.array(d1.view(np.int64)), pa.array(d2.view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
-                                         pa.array(keys.view(np.int64))),
-                pa.BinaryArray.from_buffers(pa.binary(), len(chosen), [
-                    None, pa.py_buffer(np.concatenate([[0], np.cumsum(counts // bands * _SKETCH)]).astype(np.int32)),
-                    pa.py_buffer(sketch)]),
-            ], ["id", "line", "d1", "d2", "keys", "sketch"])
-
-    places = staged(texts.filter("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        cut, f"id {kind}, line int, d1 long, d2 long, keys array<long>, sketch binary"), "line-places")
+            ], ["id", "line", "d1", "d2"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", CACHED):
+            lines = _Lines(part.column("text"))
+            chosen = np.flatnonzero(lines.filled)
+            if not len(chosen):
+                continue
+            # The first of equal lines in the batch stands for all.
+            nodes, new = np.unique(span_hashes(lines.data, lines.starts[chosen], lines.ends[chosen]), return_index=True)
+            order = np.argsort(new)
+            nodes, new = nodes[order], new[order]
+            sketch = np.zeros((len(new), _SKETCH), dtype=np.uint8)
+            values, rows = runs_of(*_letters(*utf8(lines.column(chosen[new]))), length)
+            keys = band_keys(values, np.searchsorted(rows, np.arange(len(new) + 1)), bands, width, sketch=sketch)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(nodes.view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(new) + 1, dtype=np.int32) * bands),
+                                         pa.array(keys.ravel().view(np.int64))),
+                pa.BinaryArray.from_buffers(pa.binary(), len(new), [
+                    None, pa.py_buffer(np.arange(len(new) + 1, dtype=np.int32) * _SKETCH), pa.py_buffer(sketch)]),
+            ], ["node", "keys", "sketch"])
+
+    filled = texts.filter("id IS NOT NULL AND text IS NOT NULL")
+    places = staged(filled.mapInArrow(cut, f"id {kind}, line int, d1 long, d2 long"), "line-places")
     nodes = staged(places.groupBy("d1", "d2").agg(F.min(F.struct("id", "line")).alias("place"), F.count("*").alias("n")),
                    "distinct-lines")
-    signed = places.filter(F.size("keys") > 0).withColumnRenamed("d1", "node")
-    near = sketched_regions(signed.select("node", F.explode("keys").alias("key")),
-                            signed.groupBy("node").agg(F.min("sketch").alias("sketch")), _ALIKE)
+    near = sketched_regions(filled.select("text").mapInArrow(sign, "node long, keys array<long>, sketch binary"), _ALIKE)
     # Should two lines have the same first hash, one of them stands alone.
     near = staged(nodes.withColumn("node", F.col("d1")).join(near, "node").dropDuplicates(["node"]), "line-regions")
 
@@ -162,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stays = staged(nodes.join(grouped.join(kept, "component").select("d1", "d2", "stays"), ["d1", "d2"], "left")
                    .filter("n > 1 OR stays IS NOT NULL")
                    .select("d1", "d2", F.coalesce("stays", "place").alias("stays")), "lines-that-stay")
-    removed = (places.select("id", "line", "d1", "d2").join(stays, ["d1", "d2"])
+    removed = (places.join(stays, ["d1", "d2"])
                .filter(F.struct("id", "line") != F.col("stays"))
                .groupBy("id").agg(F.collect_set("line").alias("lines")))
 

@@ -63,13 +63,15 @@ def band_keys(values: np.ndarray, bounds: np.ndarray, bands: int, width: int, se
     agree in about a share J of its columns.
     """
     draw = np.random.default_rng(seed)
-    flips, factors = draw.integers(0, 2**32, (2, bands * width), dtype=np.uint32)
+    flips = draw.integers(0, 2**32, bands, dtype=np.uint32)
+    factors = draw.integers(0, 2**32, bands * width, dtype=np.uint32) | np.uint32(1)
     short = (values >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(bounds) - 1, bands), dtype=np.uint64)
     for band in range(bands):
         key = np.full(len(out), band + 1, dtype=np.uint64)
+        flipped = short ^ flips[band]
         for k in range(band * width, (band + 1) * width):
-            least = np.minimum.reduceat((short ^ flips[k]) * (factors[k] | np.uint32(1)), bounds[:-1])
+            least = np.minimum.reduceat(flipped * factors[k], bounds[:-1])
             key = mix(key + least)
             if sketch is not None and k < sketch.shape[1]:
                 sketch[:, k] = least.astype(np.uint8)
@@ -93,19 +95,32 @@ def tied_rows(key: np.ndarray, node: np.ndarray, sketch: np.ndarray, alike: floa
 
     `key` is ascending.  In each round the first row left of every key is compared
     with the key's other rows.  Rows that agree with it almost wholly need no further
-    comparison: whoever resembles them resembles it.  So a group of near copies costs a
-    few rounds, not the square of its size.
+    comparison: whoever resembles them resembles it.  A key is done when its rows left
+    are all tied, directly or through others, and a pair comes out only if it ties rows
+    that were not.  So a group of near copies costs a few rounds and a pair per row.
     """
     out_a, out_b = [node[:0]], [node[:0]]
+    group = np.arange(len(key))
+    joins = group.copy()
     while len(key) > 1:
         first = np.searchsorted(key, key)
         share = (sketch == sketch[first]).mean(axis=1)
-        tied = (share >= alike) & (node != node[first])
-        out_a.append(np.maximum(node, node[first])[tied])
-        out_b.append(np.minimum(node, node[first])[tied])
+        tied = np.flatnonzero((share >= alike) & (group != group[first]))
+        tied = tied[np.unique(group[tied], return_index=True)[1]]
+        joins[group[tied]] = group[first[tied]]
+        group = joins[group]
+        a, b = node[tied], node[first[tied]]
+        out_a.append(np.maximum(a, b)[a != b])
+        out_b.append(np.minimum(a, b)[a != b])
+
         left = share < close
         left[first] = False
-        key, node, sketch = key[left], node[left], sketch[left]
+        key, node, sketch, group = key[left], node[left], sketch[left], group[left]
+        if len(key):
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            apart = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+            left = np.repeat(apart, np.diff(np.append(starts, len(key))))
+            key, node, sketch, group = key[left], node[left], sketch[left], group[left]
     return np.concatenate(out_a), np.concatenate(out_b)
 
 
@@ -120,40 +135,46 @@ def _agreeing(batches: Iterator[pa.RecordBatch], alike: float, close: float = 0.
              pa.array(other & (share < close))], ["key", "node", "sketch", "first_node", "tied", "left"])
 
 
-def sketched_regions(keys: DataFrame, sketches: DataFrame, alike: float, most: int = 4_000,
-                     broadcast: int = 2_000_000) -> DataFrame:
+def sketched_regions(signed: DataFrame, alike: float, most: int = 4_000, broadcast: int = 2_000_000) -> DataFrame:
     """(node, region) for nodes whose sketches agree in a share `alike` or more, directly or through others.
 
-    `keys` (node, key) says who is compared, `sketches` (node, sketch) has one row per
-    node.  Sharing a key alone ties nobody, so unlike nodes do not end up in one
+    `signed` (node, keys, sketch) says who is compared: nodes that share a key.  It is
+    computed anew for each use, since keys take about as much room as the texts they
+    stand for.  Sharing a key alone ties nobody, so unlike nodes do not end up in one
     region.  Keys of up to `most` nodes are worked on in one task each.  In larger ones,
-    all nodes are compared with the first by a join, until few enough are left.  Up to
+    all nodes are compared with the first by a join, until few enough are left or all
+    are tied.  Up to
     `broadcast` shared keys are sent to all tasks, more are joined by a shuffle.
     """
     # Most keys belong to one node alone.  To tell, each travels as one number: 48 bits of
     # the key and a 16-bit mark of the node, which keeps the largest shuffle small.  Two
     # nodes have the same mark under one of their keys in 65,536.
-    keys = keys.withColumn("key", F.expr("key & -65536"))
+    keys = signed.select("node", "sketch", F.explode("keys").alias("key")).withColumn("key", F.expr("key & -65536"))
     marked = keys.select(F.expr("key | (xxhash64(key, node) & 65535)").alias("marked"))
     shared = staged(marked.repartition(F.expr("marked & -65536")).withColumn("key", F.expr("marked & -65536"))
                     .groupBy("key").agg(F.min("marked").alias("low"), F.max("marked").alias("high"))
                     .filter("low < high").select("key"), "shared-keys")
     if shared.count() <= broadcast:
-        shared = F.broadcast(shared)
-    rows = staged(keys.join(shared, "key").join(sketches, "node").select("key", "node", "sketch"), "keyed-sketches")
+        rows = keys.join(F.broadcast(shared), "key")
+    else:  # sketches are longer than keys, so they are not shuffled with each key
+        sketches = signed.groupBy("node").agg(F.min("sketch").alias("sketch"))
+        rows = keys.drop("sketch").join(shared, "key").join(sketches, "node")
+    rows = staged(rows.select("key", "node", "sketch"), "keyed-sketches")
     ties = []
     while True:
         large = staged(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("first_node"))
                        .filter(F.col("n") > most), "large-keys")
         if large.isEmpty():
             break
-        heads = large.join(sketches.withColumnsRenamed({"node": "first_node", "sketch": "first"}), "first_node")
+        heads = (large.join(rows.withColumnsRenamed({"node": "first_node", "sketch": "first"}), ["key", "first_node"])
+                 .dropDuplicates(["key"]))
         compared = staged(rows.join(heads.drop("n"), "key").select("key", "node", "sketch", "first_node", "first").mapInArrow(
             lambda batches: _agreeing(batches, alike),
             "key long, node long, sketch binary, first_node long, tied boolean, left boolean"), "compared-keys")
         ties.append(compared.filter("tied").select(F.col("node").alias("a"), F.col("first_node").alias("b")))
+        unfinished = compared.filter("left AND NOT tied").select("key").distinct()
         rows = staged(rows.join(large, "key", "left_anti").unionByName(
-            compared.filter("left").select("key", "node", "sketch")), "keyed-sketches")
+            compared.filter("left").join(unfinished, "key", "left_semi").select("key", "node", "sketch")), "keyed-sketches")
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_regions(batches, "key", "sketch"):

@@ -72,10 +72,11 @@ def test_sketches_tie_only_rows_that_agree(table):
     rows = np.repeat(centres, 30, axis=0)
     for row in rows:  # near copies of five invented sketches, all under one key
         row[draw.integers(0, 64, 10)] = draw.integers(0, 256, 10)
-    sketches = table([(i, bytes(row)) for i, row in enumerate(rows)], "node long, sketch binary")
-    keys = table([(i, 7) for i in range(150)] + [(i, 1000 + i) for i in range(150)], "node long, key long")
-    for most in (4000, 20):
-        got = {r.node: r.region for r in similar_sets.sketched_regions(keys, sketches, 0.55, most).collect()}
+    signed = table([(i, [7 << 16, (1000 + i) << 16], bytes(row)) for i, row in enumerate(rows)],
+                   "node long, keys array<long>, sketch binary")
+    for most, broadcast in ((4000, 1000), (20, 1000), (4000, 0)):
+        regions = similar_sets.sketched_regions(signed, 0.55, most, broadcast)
+        got = {r.node: r.region for r in regions.collect()}
         assert got == {i: i // 30 * 30 for i in range(150)}
 
 
