@@ -245,13 +245,35 @@ def normalized_text(c):
     return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
+# Lower-case letters with accents, and the letters they are compared as.
+ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyy"
+
+
+def without_accents(c):
+    """Lower-case text with accents dropped, whether part of a letter or a mark after it."""
+    return F.translate(F.regexp_replace(c, r"\p{M}", ""), ACCENTED, UNACCENTED)
+
+
+def _fill_in(people: DataFrame, agree: list[str], missing: list[str]) -> DataFrame:
+    """Where all `missing` attributes are null, take those of the people who agree in `agree`, if these are all alike."""
+    stated = F.coalesce(*missing).isNotNull()
+    values = F.struct(*missing)
+    alike = (people.filter(stated).groupBy(*agree).agg(F.min(values).alias("_values"), F.max(values).alias("_high"))
+             .filter(F.col("_values").eqNullSafe(F.col("_high"))).drop("_high"))
+    filled = {c: F.when(stated, F.col(c)).otherwise(F.col("_values").getField(c)) for c in missing}
+    return people.join(alike, agree, "left").withColumns(filled).drop("_values").checkpoint()
+
+
 def person_groups(stored_insured: DataFrame, clean: DataFrame) -> DataFrame:
     """Group insured records (stored rows and feed versions) by the person they describe.
 
-    Two records describe one person when their names agree once case, spacing
-    and apostrophes are ignored and their normalized address and gender agree;
-    names alone are not enough, since different people share names.  Records
-    without a name stay on their own.  One row per record: person_id (a
+    Two records describe one person when their names agree once case, spacing,
+    accents and apostrophes are ignored and their normalized address and gender
+    agree; names alone are not enough, since different people share names.  A
+    missing gender or address is taken from those who agree in the rest, if these
+    leave no choice; otherwise such a record is a person apart.  Records without a
+    name stay on their own.  One row per record: person_id (a
     name-based id of the person key), source, record_id, the record's name and
     address, and per person the number of records and of distinct spellings.
     """
@@ -263,11 +285,21 @@ def person_groups(stored_insured: DataFrame, clean: DataFrame) -> DataFrame:
         stable_uuid("feed_person", *[F.col(c) for c in ("insured_name", *INSURED.compared)]).alias("record_id"),
         *cols)
     records = stored.unionByName(feed).select(
-        "*", variant_key(F.col("insured_name")).alias("_name"),
-        normalized_text(F.col("insured_address")).alias("_address"),
-        normalized_text(F.col("insured_gender")).alias("_gender"))
+        "*", without_accents(variant_key(F.col("insured_name"))).alias("_name"),
+        F.nullif(without_accents(normalized_text(F.col("insured_address"))), F.lit("")).alias("_address"),
+        F.nullif(normalized_text(F.col("insured_gender")), F.lit("")).alias("_gender")).checkpoint()
+    people = records.filter("_name IS NOT NULL").select(
+        F.col("_name").alias("name"), F.col("_address").alias("address"), F.col("_gender").alias("gender"),
+        F.col("_address").alias("own_address"), F.col("_gender").alias("own_gender")).distinct().checkpoint()
+    people = _fill_in(people, ["name", "address"], ["gender"])
+    people = _fill_in(people, ["name", "gender"], ["address"])
+    people = _fill_in(people, ["name"], ["address", "gender"])
+    filled = people.filter("own_address IS NULL OR own_gender IS NULL")
+    same = ((F.col("_name") == F.col("name")) & F.col("_address").eqNullSafe(F.col("own_address"))
+            & F.col("_gender").eqNullSafe(F.col("own_gender")))
+    records = records.join(filled, same, "left")
     person = F.when(F.col("_name").isNotNull(),
-                    stable_uuid("person", F.col("_name"), F.col("_address"), F.col("_gender"))
+                    stable_uuid("person", F.col("_name"), F.coalesce("_address", "address"), F.coalesce("_gender", "gender"))
                     ).otherwise(stable_uuid("person-record", F.col("source"), F.col("record_id")))
     records = records.withColumn("person_id", person)
     sizes = records.groupBy("person_id").agg(

@@ -9,6 +9,8 @@ when a side turns out small and splits when a key is skewed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,23 +167,24 @@ def payments_in_period(spark: SparkSession, data_dir: str, start: str = "2023-01
 def policy_lookup(spark: SparkSession, data_dir: str,
                   numbers: tuple[str, ...] = ("1000000111", "01000000191", "1000000294.0", "1000000469",
                                              "1000000111", "PN-1000000294")) -> DataFrame:
-    """Stored policies whose number is one of `numbers`, bound as a query parameter.
+    """Stored policies whose number is one of `numbers`, bound as query parameters.
 
     Each listed text is canonicalised like the feed (leading zeros and an
     all-zero fraction dropped); texts that are not whole numbers match nothing.
+    The numbers reach the scan as a filter, so files and row groups without any
+    of them are skipped.
     """
+    whole = [re.fullmatch(r"0*([0-9]+)([.]0+)?", n or "") for n in numbers]
+    wanted = {f"n{i}": n for i, n in enumerate(sorted({m[1] for m in whole if m}))} or {"n0": None}
     t = read_tables(spark, data_dir)
-    query = """
+    query = f"""
         SELECT p.id, p.policy_number, p.policy_end_date, p.policy_type, i.insured_name, a.agent_email
-        FROM {policies} p
-        LEFT JOIN {insured} i ON i.id = p.insured_id
-        LEFT JOIN {agents} a ON a.id = p.agent_id
-        WHERE p.policy_number IN (
-            SELECT regexp_replace(regexp_extract(n, '^([0-9]+)', 1), '^0+(?=[0-9])', '')
-            FROM (SELECT explode(:numbers) AS n)
-            WHERE n RLIKE '^[0-9]+([.]0+)?\\\\z')
+        FROM {{policies}} p
+        LEFT JOIN {{insured}} i ON i.id = p.insured_id
+        LEFT JOIN {{agents}} a ON a.id = p.agent_id
+        WHERE p.policy_number IN ({", ".join(f":{name}" for name in wanted)})
     """
-    return spark.sql(query, args={"numbers": F.array(*[F.lit(n) for n in numbers])},
+    return spark.sql(query, args=wanted,
                      policies=t["policies"], insured=t["insured"], agents=t["agents"])
 
 

@@ -34,3 +34,23 @@ def test_person_groups(spark):
     big = next(v for v in by_person.values() if len(v) == 3)
     assert {r.record_id for r in big if r.source == "insured"} == {"i1"}
     assert all(r.records == 3 and r.spellings == 3 for r in big)
+
+
+def test_missing_attributes_and_accents(spark):
+    # Invented people, made up for this test.
+    people = [
+        ("full", "José Pérez", "Male", "1 Elm St"),
+        ("no gender", "Jose Perez", None, "1 elm st"),
+        ("no address", "JOSE\u0301 PEREZ", "Male", ""),
+        ("name only", "jose perez", None, None),
+        ("first home", "Ann Lee", "Female", "2 Oak Rd"),
+        ("second home", "Ann Lee", "Female", "3 Oak Rd"),
+        ("either", "Ann Lee", "Female", None),
+    ]
+    stored = spark.createDataFrame([(i, name, gender, 40, address, "A", None, None, None, None, T0, T0)
+                                    for i, name, gender, address in people], TABLE_SCHEMAS["insured"])
+    by_person = {}
+    for r in person_groups(stored, clean_feed(_feed(spark, {}))).filter("source = 'insured'").collect():
+        by_person.setdefault(r.person_id, set()).add(r.record_id)
+    assert sorted(map(sorted, by_person.values())) == [
+        ["either"], ["first home"], ["full", "name only", "no address", "no gender"], ["second home"]]
