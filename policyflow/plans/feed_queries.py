@@ -21,7 +21,7 @@ from policyflow.operators import quarantine
 from policyflow.operators.validate import FAILURES, clean_feed as _clean, rejects_of, valid_rows, validate_feed
 from policyflow.plans.apply import min_id_by
 from policyflow.plans.loads import first_delivery
-from policyflow.session import new_work_dir
+from policyflow.session import new_work_dir, work_root
 from policyflow.sources.tables import read_feed, read_table, read_tables
 from policyflow.specs import CHILDREN, CONFLICT_COLUMNS, FEED_COLUMNS, INSURED
 
@@ -235,6 +235,7 @@ def child_amendments(kept: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
 
 def ignored_child_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed payments, claims and premium terms the insert-only loads ignore because they differ."""
+    work_root(spark)  # sets the checkpoint folder where there is none yet
     clean = _clean(read_feed(spark, data_dir)).checkpoint()
     kept = quarantine.kept_rows(clean, quarantine.conflicting_match_keys(clean).checkpoint())
     return child_amendments(kept, read_tables(spark, data_dir))
@@ -277,6 +278,7 @@ def person_groups(stored_insured: DataFrame, clean: DataFrame) -> DataFrame:
     name-based id of the person key), source, record_id, the record's name and
     address, and per person the number of records and of distinct spellings.
     """
+    work_root(clean.sparkSession)  # sets the checkpoint folder where there is none yet
     cols = ["insured_name", "insured_gender", "insured_address"]
     stored = stored_insured.select(F.lit("insured").alias("source"), F.col("id").alias("record_id"), *cols)
     versions = clean.select("insured_name", *INSURED.compared).distinct()
