@@ -72,14 +72,33 @@ def test_sketches_tie_only_rows_that_agree(table):
     rows = np.repeat(centres, 30, axis=0)
     for row in rows:  # near copies of five invented sketches, all under one key
         row[draw.integers(0, 64, 10)] = draw.integers(0, 256, 10)
-    signed = table([(i, [7 << 16, (1000 + i) << 16], bytes(row)) for i, row in enumerate(rows)],
-                   "node long, keys array<long>, sketch binary")
-    for most, broadcast in ((4000, 1000), (20, 1000), (4000, 0)):
-        regions = similar_sets.sketched_regions(signed, 0.55, most, broadcast)
+    def sign(texts):
+        nodes = np.array([int(t) for t in texts.to_pylist()], dtype=np.uint64)
+        keys = np.column_stack([np.full(len(nodes), 7), 1000 + nodes]).astype(np.uint64) << np.uint64(16)
+        return nodes, keys, rows[nodes.astype(int)]
+
+    texts = table([(str(i),) for i in range(len(rows))], "text string")
+    for most, filtered in ((4000, 1000), (20, 1000), (4000, 0)):
+        regions = similar_sets.sketched_regions(texts, sign, 0.55, most, filtered)
         got = {r.node: r.region for r in regions.collect()}
         assert got == {i: i // 30 * 30 for i in range(150)}
 
 
+def test_keys_of_one_node_do_not_pass_the_filter(table):
+    draw = np.random.default_rng(5)
+    keys = draw.integers(0, 2**48, 4000, dtype=np.uint64) << np.uint64(16)
+    # The first 1,000 keys belong to two nodes, the others to one, some of them twice.
+    marked = np.concatenate([similar_sets.marked_keys(np.full(len(k), node, dtype=np.uint64), k[:, None]) for node, k in (
+        (1, keys), (2, keys[:1000]), (1, keys[:2000]))])
+    marked.sort()
+    batches = [pa.RecordBatch.from_arrays([pa.array(part)], ["marked"]) for part in np.array_split(marked, 700)]
+    shared = np.unique(np.concatenate([b.column(0).to_numpy() for b in similar_sets.shared_keys(iter(batches))]))
+    assert shared.tolist() == np.sort(keys[:1000].view(np.int64)).tolist()
+    words, size = similar_sets.key_filter(table([(int(k),) for k in shared], "key long"), len(shared))
+    passed = similar_sets.may_contain(words, size, keys.view(np.int64))
+    assert passed[:1000].all() and passed[1000:].sum() < 30
+
+
 def test_components_of_paths_and_stars(table):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(300, 200), (200, 300), (7, 7)]
     got = {r.node: r.component for r in component_labels(table(edges, "a long, b long")).collect()}
