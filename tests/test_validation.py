@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from policyflow.functions.cleaning import canonical_digits, parse_amount, parse_date, parse_int, variant_key
+from policyflow.operators.quarantine import held_lines, sort_out
 from policyflow.operators.validate import clean_feed, feed_rejects
 from policyflow.plans.feed_queries import date_columns
 from policyflow.specs import FEED_COLUMNS, FEED_SCHEMA
@@ -84,3 +85,17 @@ def test_variant_key(spark):
     df = spark.createDataFrame([("  O'Neil   Smith ",), ("oneil smith",), ("ÉLAN",)], "v string")
     assert [r.k for r in df.select(variant_key(F.col("v")).alias("k")).collect()] == [
         "oneil smith", "oneil smith", "élan"]
+
+
+def test_only_held_lines_keep_their_delivered_text(spark, tmp_dir):
+    feed = _feed(spark, {}, {"policy_number": "7", "insured_name": "Ann Other", "agent_email": "x@example.com"},
+                 {"policy_number": "7", "insured_name": "Ann Third", "agent_email": "x@example.com"},
+                 {"policy_number": "junk", "insured_name": "Ann Fourth", "agent_email": "y@example.com"})
+    kept = sort_out(feed, f"{tmp_dir}/load")
+    assert [r.insured_name for r in kept.collect()] == [BASE["insured_name"]]
+    held = {r.insured_name: [(x.column_name, x.reason) for x in r.reasons]
+            for r in held_lines(spark, f"{tmp_dir}/load").collect()}
+    assert held == {"Ann Other": [("policy_number", "conflict")], "Ann Third": [("policy_number", "conflict")],
+                    "Ann Fourth": [("policy_number", "type")]}
+    lines = spark.read.parquet(f"{tmp_dir}/load/lines")
+    assert lines.filter("NOT held AND _line IS NOT NULL").count() == 0
