@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from policyflow.llm import similar_sets
+from policyflow.llm import similar_sets, similarity_join
 from policyflow.llm.components import component_labels
 from policyflow.llm.similarity_join import similar_documents
 
@@ -49,6 +49,18 @@ def test_matches_brute_force(table, word_list, length, percent):
     assert collected(found) == brute_force(docs, length, percent)
 
 
+def test_unlike_texts_are_not_chained_into_one_region(table, word_list, monkeypatch):
+    # Each invented text begins with the second half of the one before, so neighbours share keys but are not similar.
+    draw = random.Random(4)
+    words = [draw.choice(word_list) + str(i) for i in range(30 * 302)]
+    docs = [(i, " ".join(words[30 * i:30 * i + 60])) for i in range(300)]
+    seen = []
+    monkeypatch.setattr(similarity_join, "links", lambda members, *rest: seen.append(members) or similar_sets.links(members, *rest))
+    found = collected(similar_documents(table(docs, "doc_id long, text string"), length=4, percent=85))
+    assert found == {i: (57, i) for i in range(300)}
+    assert seen[0].count() == 0
+
+
 def test_divided_regions_lose_no_link(table, word_list):
     docs = near_copies(word_list, random.Random(1), 200)
     frame = table([(0, *d) for d in docs], "region long, node long, text string")
@@ -59,6 +71,32 @@ def test_divided_regions_lose_no_link(table, word_list):
         assert {k: got.get(k, k) for k in want} == want
 
 
+def test_texts_all_alike_are_not_copied_again_at_each_level(table, word_list, monkeypatch):
+    # Invented copies of one text with two words changed in each: every pivot is near to all of them.
+    draw = random.Random(6)
+    base, docs = [draw.choice(word_list) + str(i) for i in range(100)], []
+    for i in range(200):
+        words = list(base)
+        for _ in range(2):
+            words[draw.randrange(100)] = f"changed{draw.random()}"
+        docs.append((0, i, " ".join(words)))
+    members = []
+
+    def staged(df, purpose, write=similar_sets.staged):
+        written = write(df, purpose)
+        if purpose == "region-members":
+            members.append(written.count())
+        return written
+
+    monkeypatch.setattr(similar_sets, "staged", staged)
+    frame = table(docs, "region long, node long, text string")
+    edges = similar_sets.links(frame, similar_sets.word_shingles(4), 85, most=50)
+    got = {r.node: r.component for r in component_labels(edges).collect()}
+    want = brute_force([d[1:] for d in docs], 4, 85)
+    assert {i: got.get(i, i) for i in want} == {i: v[1] for i, v in want.items()}
+    assert sum(members) <= 2 * len(docs)
+
+
 def test_texts_unlike_all_pivots_come_out_once(table, word_list):
     draw = random.Random(8)
     docs = [(0, i, " ".join(draw.choice(word_list) for _ in range(30))) for i in range(300)]
