@@ -247,6 +247,30 @@ def test_a_replay_stopped_while_publishing_goes_on(spark, case, tmp_dir):
     assert broken.changes().count() == whole.changes().count()
 
 
+def test_a_restart_publishes_what_was_written_before(spark, case, tmp_dir, monkeypatch):
+    feed, stored = case
+    whole, broken = StateStore(spark, f"{tmp_dir}/whole"), StateStore(spark, f"{tmp_dir}/broken")
+    want = sorted(replay(spark, whole, feed).collect())
+
+    def stop(folder):
+        raise RuntimeError("stopped for the test")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        replay(spark, broken, feed, on_written=stop)
+    assert broken.head_number() == 0
+    # One delivery less to do: what was written is not what is wanted, so it is worked out again.
+    two = feed.filter(F.col("file_name") != D3[0])
+    other = StateStore(spark, broken.root)
+    with pytest.raises(RuntimeError, match="stopped"):
+        replay(spark, other, two, on_written=stop)
+    assert len(other.fs.list_names(f"{other.root}/loads")) == 2
+
+    monkeypatch.setattr("policyflow.plans.replay.load_batch", None)  # nothing is left to work out
+    assert sorted(replay(spark, broken, feed).collect()) == want
+    for t in TABLES:
+        assert sorted(map(str, broken.tables()[t].collect())) == sorted(map(str, whole.tables()[t].collect()))
+
+
 def test_held_back_lines_are_kept_whole(spark, case, tmp_dir):
     feed, stored = case
     store = StateStore(spark, tmp_dir)
