@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from policyflow.operators.validate import clean_feed
 from policyflow.plans.loads import delivery_order, load_batch, LoadRejected, plan_load
 from policyflow.plans.replay import replay
+from policyflow.session import settings
 from policyflow.sources.store import StateStore
 from policyflow.specs import FEED_COLUMNS, FEED_SCHEMA, TABLE_SCHEMAS, TABLES
 
@@ -271,6 +272,19 @@ def test_a_restart_publishes_what_was_written_before(spark, case, tmp_dir, monke
         assert sorted(map(str, broken.tables()[t].collect())) == sorted(map(str, whole.tables()[t].collect()))
 
 
+def test_each_match_key_is_shuffled_once(spark, case, tmp_dir):
+    from policyflow.plans import apply
+    from policyflow.plans.loads import version_numbers
+    feed, stored = case
+    clean_feed(feed).write.parquet(f"{tmp_dir}/clean")
+    kept = apply.in_order(spark.read.parquet(f"{tmp_dir}/clean"), version_numbers(spark, delivery_order(feed)))
+    versions = kept.select("file_name", "version", "run_ts", apply.INSURED.key, *apply.INSURED.compared)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = apply.dimension_changes(stored["insured"], versions, apply.INSURED)._jdf.queryExecution().executedPlan().toString()
+    # The deliveries' rows, their keys and the stored rows.
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 4
+
+
 def test_held_back_lines_are_kept_whole(spark, case, tmp_dir):
     feed, stored = case
     store = StateStore(spark, tmp_dir)
