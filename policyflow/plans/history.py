@@ -61,7 +61,10 @@ def policy_history(spark: SparkSession, data_dir: str, target: str | None = None
     target = target or new_work_dir(spark, "history")
     for table in ("insured", "agents"):
         table_history(store, table).write.parquet(f"{target}/{table}")
-    rows = _with_names(table_history(store, "policies"), store.tables()).select(
+    # Names and emails are match keys, which no update changes: the row as first stored has them.
+    first, inserted = store.initial_tables(), store.changes().filter("action = 'insert'")
+    named = {t: first[t].unionByName(rows_of(inserted, t).drop(VERSION)) for t in ("insured", "agents")}
+    rows = _with_names(table_history(store, "policies"), named).select(
         "id", "policy_number", "policy_start_date", "policy_end_date", "policy_type", "insured_name", "agent_email",
         "valid_from", "valid_to")
     rows.write.parquet(f"{target}/policies")

@@ -86,3 +86,17 @@ def test_load_log_by_day(spark, base):
     assert rows[dt.date(2024, 1, 3), "policies"] == (1, 0, 1)
     assert rows[dt.date(2024, 1, 4), "policies"] == (1, 1, 1)
     assert rows[dt.date(2024, 1, 1), "quarantine"] == (1, 0, 0)
+
+
+def test_the_report_after_a_load_reads_whole_tables(spark, base, tmp_dir):
+    replay.load_then_report(spark, base, store_dir=tmp_dir)
+    store = StateStore(spark, tmp_dir, base=base)
+    assert store.head()["changes"] == [] and not store.changes().isEmpty()
+
+
+def test_names_in_the_history_need_no_merged_tables(spark, base, tmp_dir, monkeypatch):
+    store = replay.replayed(spark, base, f"{tmp_dir}/store")
+    store.tables = None
+    monkeypatch.setattr(history, "replayed", lambda *_: store)
+    rows = history.policy_history(spark, base, f"{tmp_dir}/history")
+    assert {r.insured_name for r in rows.filter("policy_number IN ('100', '900')").collect()} == {"Ann Lee", "Only Late"}
