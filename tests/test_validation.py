@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from policyflow.functions.cleaning import canonical_digits, parse_amount, parse_date, parse_int, variant_key
 from policyflow.operators.quarantine import held_lines, sort_out
-from policyflow.operators.validate import clean_feed, feed_rejects
+from policyflow.operators.validate import clean_feed, feed_rejects, validate_feed
 from policyflow.plans.feed_queries import date_columns
 from policyflow.specs import FEED_COLUMNS, FEED_SCHEMA
 from tests.test_loads import BASE
@@ -99,3 +99,8 @@ def test_only_held_lines_keep_their_delivered_text(spark, tmp_dir):
                     "Ann Fourth": [("policy_number", "type")]}
     lines = spark.read.parquet(f"{tmp_dir}/load/lines")
     assert lines.filter("NOT held AND _line IS NOT NULL").count() == 0
+
+
+def test_delivered_lines_are_cleaned_without_slow_translation(spark):
+    plan = validate_feed(_feed(spark, {}))._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" not in plan
