@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from policyflow.functions.cleaning import canonical_digits, parse_amount, parse_date, parse_int, variant_key
+from policyflow.operators import quarantine
 from policyflow.operators.quarantine import held_lines, sort_out
 from policyflow.operators.validate import clean_feed, feed_rejects, validate_feed
 from policyflow.plans.feed_queries import date_columns
@@ -101,6 +103,21 @@ def test_only_held_lines_keep_their_delivered_text(spark, tmp_dir):
     assert lines.filter("NOT held AND _line IS NOT NULL").count() == 0
 
 
+@pytest.mark.parametrize("few", [1_000_000, -1])
+def test_lines_held_back_give_their_delivered_text(spark, tmp_dir, monkeypatch, few):
+    monkeypatch.setattr(quarantine, "FEW", few)
+    # Made-up lines: texts that typing changes, in lines that disagree about one policy.
+    odd = {"policy_number": "007.0", "insured_name": "O'Neil", "insured_address": "NA", "agent_email": "x@example.com"}
+    feed = _feed(spark, {}, odd, {**odd, "insured_name": "Ann Third"})
+    kept = sort_out(feed, f"{tmp_dir}/load")
+    assert [r.insured_name for r in kept.collect()] == [BASE["insured_name"]]
+    held = held_lines(spark, f"{tmp_dir}/load")
+    wanted = feed.filter("policy_number = '007.0'").select(*held.columns[:-1])
+    assert sorted(map(str, held.drop("reasons").collect())) == sorted(map(str, wanted.collect()))
+    if few > 0:  # usable lines are not written a second time
+        assert spark.read.parquet(f"{tmp_dir}/load/lines").count() == 2
+
+
 def test_delivered_lines_are_cleaned_without_slow_translation(spark):
     plan = validate_feed(_feed(spark, {}))._jdf.queryExecution().optimizedPlan().toString()
     assert "translate(" not in plan
