@@ -91,26 +91,36 @@ class Outcomes:
         differs.  For policies the referenced names stand in for the ids.  Only
         rows that either outcome changed are looked at.
         """
+        value = lambda side, c: F.col(side).getField(c)
         parts = []
         for table in PARENT_TABLES:
-            dim = DIMENSIONS[table]
-            compared = [NAMES[c][1] if c in NAMES else c for c in dim.compared]
-            changed = rows_of(one, table).select("id").unionByName(rows_of(other, table).select("id")).distinct()
-            base = self.stored[table].join(changed, "id", "left_semi")
-            sides = []
-            for side, changes in (("one", one), ("other", other)):
-                rows = with_changes(base, rows_of(changes, table), table)
+            dim, sides = DIMENSIONS[table], {"one": one, "other": other}
+            row = F.struct(dim.key, *dim.compared).alias("_row")
+            # Both outcomes go through one shuffle, and only rows that they leave different go on from there.
+            changed = reduce(DataFrame.unionByName, [
+                rows_of(changes, table).select("id", row, F.lit(side).alias("_side"), VERSION) for side, changes in sides.items()])
+            last = changed.groupBy("id").agg(*[
+                F.max_by("_row", F.when(F.col("_side") == side, F.col(VERSION))).alias(side) for side in sides])
+            last.filter(~F.col("one").eqNullSafe(F.col("other"))).write.parquet(path := new_work_dir(self.spark, "different"))
+            rows = self.spark.read.schema(last.schema).parquet(path)
+            # A row that one outcome does not change is there as it was stored.
+            lone = rows.filter("one IS NULL OR other IS NULL").select("id")
+            rows = rows.join(self.stored[table].join(lone, "id", "left_semi").select("id", row), "id", "left")
+            rows = rows.select("id", *[F.coalesce(side, "_row").alias(side) for side in sides])
+            for side, changes in sides.items():
+                compared = {c: value(side, c) for c in dim.compared}
                 if table == "policies":
-                    rows = _with_names(rows, {t: self.stored[t].unionByName(
-                        rows_of(changes.filter("action = 'insert'"), t).drop(VERSION)) for t in ("insured", "agents")})
-                sides.append(rows.select("id", F.struct(
-                    F.col(dim.key).cast("string").alias("key"), *[F.col(c).cast("string").alias(c) for c in compared]).alias(side)))
-            value = lambda side, c: F.col(side).getField(c)
+                    inserted = changes.filter("action = 'insert'")
+                    rows = _with_names(rows.withColumns({c: value(side, c) for c in NAMES}), {
+                        t: self.stored[t].unionByName(rows_of(inserted, t).drop(VERSION)) for t in ("insured", "agents")})
+                    compared = {NAMES[c][1] if c in NAMES else c: F.col(NAMES[c][1]) if c in NAMES else v for c, v in compared.items()}
+                texts = F.struct(value(side, dim.key).cast("string").alias("key"), *[v.cast("string").alias(c) for c, v in compared.items()])
+                rows = rows.withColumn(side, F.when(F.col(side).isNotNull(), texts)).select("id", *sides)
             columns = F.array_compact(F.array(*[
                 F.when(~value("one", c).eqNullSafe(value("other", c)), F.struct(
                     F.lit(c).alias("column_name"), value("one", c).alias("one"), value("other", c).alias("other")))
                 for c in compared]))
-            parts.append(sides[0].join(sides[1], "id", "full").select(
+            parts.append(rows.select(
                 F.lit(table).alias("table_name"), F.coalesce(value("one", "key"), value("other", "key")).alias("key_value"),
                 F.col("one").isNotNull().alias("in_one"), F.col("other").isNotNull().alias("in_other"), columns.alias("columns")))
         return reduce(DataFrame.unionByName, parts).filter("NOT in_one OR NOT in_other OR size(columns) > 0")

@@ -58,6 +58,13 @@ def test_late_overwrites(spark, base):
     ]
 
 
+def test_names_are_looked_up_only_for_rows_that_differ(spark, base, monkeypatch):
+    looked_up, with_names = [], history._with_names
+    monkeypatch.setattr(history, "_with_names", lambda rows, tables: looked_up.append(rows.count()) or with_names(rows, tables))
+    history.late_overwrites(spark, base)
+    assert looked_up == [1, 1]  # the late delivery's new policy is the same in either order
+
+
 def test_deliveries_in_order_overwrite_nothing_late(spark, base, feed, tmp_dir):
     tables = StateStore(spark, tmp_dir, base=base).tables()
     in_time = feed.filter(F.col("file_name") != D2[0])
