@@ -155,3 +155,15 @@ def test_odd_tables(table):
 def test_short_rows_are_one_shingle():
     values, bounds = similar_sets.word_shingles(4)(pa.array(["a b", "a b c d", None, "a b c d e"]))
     assert bounds.tolist() == [0, 1, 2, 2, 4] and len(np.unique(values)) == 3
+
+
+def test_keys_travel_packed_by_range(monkeypatch):
+    draw = np.random.default_rng(6)
+    parts = [draw.integers(-2**63, 2**63, n) for n in (500, 0, 900, 40)]
+    parts.append(parts[0][:100])
+    monkeypatch.setattr(similar_sets, "_PACKED", 1000)
+    packed = pa.Table.from_batches(similar_sets.packed_keys(iter(parts), 3))
+    # A row for each range and each time that 1,000 keys were there, not one for each key.
+    assert packed.num_rows == 16
+    got = [b.column(0).to_numpy() for b in similar_sets.unpacked_keys(iter(packed.sort_by("range").to_batches()))]
+    assert np.concatenate(got).tolist() == np.unique(np.concatenate(parts)).tolist()
